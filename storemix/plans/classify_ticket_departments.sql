@@ -1,0 +1,8 @@
+-- Document flags and sale type per regrouped ticket and department, wider scope.
+-- set st_article_join = left join
+-- set st_end = current_date
+-- set st_article_filter =
+-- set cl_by = num_ray,
+-- set cl_group = , num_ray
+with {include:sale_type_staging}
+select * from sale_types

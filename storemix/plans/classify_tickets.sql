@@ -1,0 +1,8 @@
+-- Document flags and sale type per regrouped ticket.
+-- set st_article_join = join
+-- set st_end = current_date
+-- set st_article_filter = and h.num_typart <> 9
+-- set cl_by =
+-- set cl_group =
+with {include:sale_type_staging}
+select * from sale_types

@@ -1,19 +1,7 @@
 -- Net tickets, revenue and quantity per store, day and quarter hour
 -- (stores 45 and 172, 2025-03-01 to 2025-03-12, hours 7 to 9), written as
 -- plain joins over the source tables.
-with hierarchy as (
-    select distinct a.num_art, a.lib_art, a.num_ray, l1.lib as lib_ray, a.num_sray,
-           l2.lib as lib_sray, a.num_typ, l3.lib as lib_typ, a.num_styp, l4.lib as lib_styp,
-           a.num_typart
-    from articles a
-    left join nomenclature_labels l1 on l1.niv = 1 and l1.numray = a.cod_ray
-    left join nomenclature_labels l2 on l2.niv = 2 and l2.numray = a.cod_ray
-         and l2.codsray = a.cod_sray
-    left join nomenclature_labels l3 on l3.niv = 3 and l3.numray = a.cod_ray
-         and l3.codsray = a.cod_sray and l3.codtyp = a.cod_typ
-    left join nomenclature_labels l4 on l4.niv = 4 and l4.numray = a.cod_ray
-         and l4.codsray = a.cod_sray and l4.codtyp = a.cod_typ and l4.codstyp = a.cod_styp
-),
+with {include:product_hierarchy},
 lines as (
     select strftime(t.dat_vte, '%Y%m%d') || '~' || cast(t.num_tic as varchar) || '~'
            || cast(t.heu_tic as varchar) || '~' || cast(t.num_cai as varchar) || '~'

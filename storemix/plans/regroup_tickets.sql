@@ -1,0 +1,10 @@
+-- Staging rows after the one-hop regrouping of order-day purchases.
+-- set st_article_join = join
+-- set st_end = current_date
+-- set st_article_filter = and h.num_typart <> 9
+-- set cl_by =
+-- set cl_group =
+with {include:sale_type_staging}
+select customer_sale_id, customer_sale_id_origin, customer_sale_date, client_id, entity_number,
+       num_art, num_cde, ca_ttc
+from staging

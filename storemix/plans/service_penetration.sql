@@ -1,0 +1,23 @@
+-- Cutting-service tickets and revenue per month, store and department.
+-- set st_article_join = join
+-- set st_end = current_date
+-- set st_article_filter = and h.num_typart <> 9
+-- set cl_by =
+-- set cl_group =
+with {include:sale_type_staging},
+per_ticket as (
+    select customer_sale_date, entity_number, num_ray,
+           case when sum(ca_ttc) >= 0 then 1 else -1 end as cpt_tic,
+           max(case when num_ray = 2 and num_sray = 30 and num_typ = 10 then 1 else 0 end)
+               as decoupe,
+           sum(case when num_ray = 2 and num_sray = 30 and num_typ = 10 then ca_ttc else 0 end)
+               as ca_decoupe
+    from staging
+    group by customer_sale_id, customer_sale_date, entity_number, num_ray
+)
+select cast(date_trunc('month', customer_sale_date) as date) as mois, entity_number as num_mag,
+       num_ray,
+       cast(sum(case when decoupe = 1 then cpt_tic else 0 end) as bigint) as nb_tic_decoupe,
+       sum(ca_decoupe) as ca_decoupe
+from per_ticket
+group by all
