@@ -17,7 +17,8 @@ LINE_COLUMNS = ("dat_vte", "num_ett", "num_rgrpcli", "num_tic", "heu_tic", "num_
 HIERARCHY_NUMBERS = ("num_ray", "num_sray", "num_typ", "num_styp", "num_typart")
 
 
-def eligible_lines(lines: DataFrame, hierarchy: DataFrame, scope: LineScope) -> DataFrame:
+def eligible_lines(lines: DataFrame, hierarchy: DataFrame, scope: LineScope,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Till lines of one analysis scope with their article's hierarchy numbers.
 
     Every scope keeps business unit 1 and store type 1, a date range and a set
@@ -25,7 +26,8 @@ def eligible_lines(lines: DataFrame, hierarchy: DataFrame, scope: LineScope) ->
     known and not a service; otherwise unknown articles stay with a null
     hierarchy.  A line repeats once per row its article has in ``hierarchy``
     (an article whose node carries two labels is counted under each).  A null
-    in a tested column fails the test.
+    in a tested column fails the test.  ``carry`` lists extra ``hierarchy``
+    columns (labels, for instance) to attach as well.
     """
     cond = (F.col("num_bu") == 1) & (F.col("num_typett") == 1)
     cond = cond & date_between("dat_vte", scope.start, scope.end)
@@ -34,13 +36,13 @@ def eligible_lines(lines: DataFrame, hierarchy: DataFrame, scope: LineScope) ->
         cond = cond & (F.col("num_ett") != scope.excluded_store)
     scoped = lines.select(*LINE_COLUMNS).where(cond)
 
-    h = hierarchy.select("num_art", *HIERARCHY_NUMBERS)
+    h = hierarchy.select("num_art", *HIERARCHY_NUMBERS, *carry)
     if scope.article_filter:
         h = h.where(F.col("num_typart") != SERVICE_ARTICLE_KIND)
         if scope.excluded_department is not None:
             h = h.where(F.col("num_ray") != scope.excluded_department)
-        return scoped.join(h, "num_art", "inner").select(*LINE_COLUMNS, *HIERARCHY_NUMBERS)
-    return scoped.join(h, "num_art", "left").select(*LINE_COLUMNS, *HIERARCHY_NUMBERS)
+        return scoped.join(h, "num_art", "inner").select(*LINE_COLUMNS, *HIERARCHY_NUMBERS, *carry)
+    return scoped.join(h, "num_art", "left").select(*LINE_COLUMNS, *HIERARCHY_NUMBERS, *carry)
 
 
 KEYED_COLUMNS = ("customer_sale_id", "customer_sale_date", "entity_number", "client_id",

@@ -1,0 +1,63 @@
+-- Basket items: one row per date, store, customer, ticket and labelled type,
+-- for the association year 2024.
+{include:product_hierarchy},
+display as (
+    select num_art as product_id, num_typart,
+           num_ray as product_department_number,
+           cast(num_ray as varchar) || ' - '
+               || array_to_string(list_transform(string_split(lower(lib_ray), ' '),
+                                                 lambda w: upper(w[1]) || w[2:]), ' ')
+               as product_department_label,
+           num_sray as product_sub_department_number,
+           cast(num_ray as varchar) || '-' || cast(num_sray as varchar) || ' - '
+               || array_to_string(list_transform(string_split(lower(lib_sray), ' '),
+                                                 lambda w: upper(w[1]) || w[2:]), ' ')
+               as product_sub_department_label,
+           num_typ as product_type_number,
+           cast(num_ray as varchar) || '-' || cast(num_sray as varchar) || ' - '
+               || cast(num_typ as varchar) || ' - '
+               || array_to_string(list_transform(string_split(lower(lib_typ), ' '),
+                                                 lambda w: upper(w[1]) || w[2:]), ' ')
+               as product_type_label
+    from hierarchy
+),
+basket_lines as (
+    select strftime(t.dat_vte, '%Y%m%d') || '~' || cast(t.num_tic as varchar) || '~'
+           || cast(t.heu_tic as varchar) || '~' || cast(t.num_cai as varchar) || '~'
+           || cast(t.num_ett as varchar) || '~' || cast(t.num_typett as varchar) || '~'
+           || cast(t.num_bu as varchar) as customer_sale_id,
+           t.dat_vte as customer_sale_date, t.num_ett as entity_number,
+           t.num_rgrpcli as client_id, t.num_tic, t.heu_tic, t.num_art,
+           d.product_department_number, d.product_department_label,
+           d.product_sub_department_number, d.product_sub_department_label,
+           d.product_type_number, d.product_type_label,
+           t.mnt_ttcdevbu as ca_ttc, t.mnt_mrg as marge, t.mnt_ht as ca_ht, t.qte_art as qte
+    from ticket_lines t
+    join display d on d.product_id = t.num_art
+    where t.num_bu = 1 and t.num_typett = 1
+      and t.dat_vte between date '2024-01-01' and date '2024-12-31'
+      and t.num_typtrn in ({bi_types})
+      and d.num_typart <> 9
+),
+items as (
+    select customer_sale_date, entity_number, client_id, customer_sale_id,
+           product_department_number, product_department_label,
+           product_sub_department_number, product_sub_department_label,
+           product_type_number, product_type_label,
+           sum(ca_ttc) as ca_ttc, sum(marge) as marge, sum(ca_ht) as ca_ht, sum(qte) as qte
+    from basket_lines
+    group by all
+),
+store_support as (
+    select entity_number, product_department_number, product_sub_department_number,
+           product_type_number, count(distinct customer_sale_id) as nb_tickets_p,
+           sum(ca_ttc) as ca_ttc, sum(qte) as qte
+    from items
+    group by all
+),
+store_frequent as (
+    select s.* from store_support s
+    join (select entity_number, quantile_cont(nb_tickets_p, 0.2) as threshold
+          from store_support group by entity_number) t on t.entity_number = s.entity_number
+    where s.nb_tickets_p >= t.threshold
+)

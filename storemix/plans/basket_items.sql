@@ -1,0 +1,4 @@
+-- Basket items of the association year.
+-- set bi_types = 48, 50, 52, 47, 1
+with {include:basket_items}
+select * from items

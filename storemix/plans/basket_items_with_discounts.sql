@@ -1,0 +1,19 @@
+-- Basket items with the discount total of each line's ticket, time, date and article.
+-- set bi_types = 48, 50, 52, 47, 1
+with {include:basket_items},
+discounts as (
+    select num_tic, heu_tic, dat_vte, coalesce(num_artfils, num_art) as num_art,
+           sum(mnt_rem) as mnt_rem
+    from ticket_discounts
+    group by all
+)
+select l.customer_sale_date, l.entity_number, l.client_id, l.customer_sale_id,
+       l.product_department_number, l.product_sub_department_number, l.product_type_number,
+       l.product_type_label, sum(l.ca_ttc) as ca_ttc, sum(l.qte) as qte, sum(d.mnt_rem) as mnt_rem
+from basket_lines l
+left join discounts d on d.num_tic = l.num_tic and d.heu_tic = l.heu_tic
+     and d.dat_vte = l.customer_sale_date and d.num_art = l.num_art
+group by l.customer_sale_date, l.entity_number, l.client_id, l.customer_sale_id,
+         l.product_department_number, l.product_department_label,
+         l.product_sub_department_number, l.product_sub_department_label,
+         l.product_type_number, l.product_type_label

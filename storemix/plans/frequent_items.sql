@@ -1,0 +1,12 @@
+-- Per store, types whose ticket support reaches the store's 20th percentile.
+-- set bi_types = 48, 50, 52, 47, 1
+with {include:basket_items},
+thresholds as (
+    select entity_number, quantile_cont(nb_tickets_p, 0.2) as threshold
+    from store_support group by entity_number
+)
+select cast(null as date) as mois, s.entity_number, s.product_department_number,
+       s.product_sub_department_number, s.product_type_number, s.nb_tickets_p, t.threshold
+from store_support s
+join thresholds t on t.entity_number = s.entity_number
+where s.nb_tickets_p >= t.threshold

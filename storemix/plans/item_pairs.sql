@@ -1,0 +1,17 @@
+-- Directed type pairs of one ticket, as a plain self-join of the basket items.
+-- set bi_types = 48, 50, 52, 47, 1
+with {include:basket_items}
+select a.product_department_number as num_rayon_principal, a.product_department_label as rayon_principal,
+           a.product_sub_department_number as num_srayon_principal,
+           a.product_sub_department_label as srayon_principal,
+           a.product_type_number as num_type_principal, a.product_type_label as type_principal,
+           b.product_department_number as num_rayon_associe, b.product_department_label as rayon_associe,
+           b.product_sub_department_number as num_srayon_associe,
+           b.product_sub_department_label as srayon_associe,
+           b.product_type_number as num_type_associe, b.product_type_label as type_associe,
+       count(distinct a.customer_sale_id) as nb_combinaisons,
+       sum(b.ca_ttc) as ca_ttc_associe, sum(b.marge) as marge_associe
+from items a
+join items b on a.customer_sale_id = b.customer_sale_id
+     and a.product_type_label <> b.product_type_label
+group by all

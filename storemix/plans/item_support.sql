@@ -1,0 +1,8 @@
+-- Distinct tickets, revenue and quantity per product type over the year.
+-- set bi_types = 48, 50, 52, 47, 1
+with {include:basket_items}
+select cast(null as date) as mois, cast(null as bigint) as entity_number,
+       product_department_number, product_sub_department_number, product_type_number,
+       count(distinct customer_sale_id) as nb_tickets_p, sum(ca_ttc) as ca_ttc, sum(qte) as qte
+from items
+group by all

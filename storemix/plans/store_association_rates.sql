@@ -1,0 +1,31 @@
+-- Per store and type pair: association rate and ranks from best and worst store.
+-- set bi_types = 48, 50, 52, 47, 1
+with {include:basket_items},
+store_pairs as (
+    select a.entity_number, a.product_department_number, a.product_sub_department_number,
+           a.product_type_number as num_type_principal, a.product_type_label as type_principal,
+           b.product_type_number as num_type_associe, b.product_type_label as type_associe,
+           count(distinct a.customer_sale_id) as nb_combinaisons
+    from items a
+    join items b on a.customer_sale_id = b.customer_sale_id
+         and a.product_type_label <> b.product_type_label
+    group by all
+),
+rated as (
+    select p.entity_number, p.num_type_principal, p.type_principal, p.num_type_associe,
+           p.type_associe, p.nb_combinaisons, f.nb_tickets_p,
+           cast(p.nb_combinaisons as double) / cast(f.nb_tickets_p as double) as taux_asso
+    from store_pairs p
+    join store_frequent f on f.entity_number = p.entity_number
+         and f.product_department_number = p.product_department_number
+         and f.product_sub_department_number = p.product_sub_department_number
+         and f.product_type_number = p.num_type_principal
+)
+select *,
+       row_number() over (partition by num_type_principal, type_principal, num_type_associe,
+                                       type_associe
+                          order by taux_asso desc, entity_number) as rn_max,
+       row_number() over (partition by num_type_principal, type_principal, num_type_associe,
+                                       type_associe
+                          order by taux_asso asc, entity_number) as rn_min
+from rated
