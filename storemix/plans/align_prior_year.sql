@@ -1,0 +1,8 @@
+-- Both daily series with the same store's value on the comparable day.
+with {include:conversion}
+select 'checkouts' as series, dat_vte as day, date_n_1, num_ett as store,
+       nb_pascai_transf as value, nb_pascai_transf_n_1 as value_n_1
+from clients
+union all
+select 'visitors', count_date, date_n_1, entity_number, nb_visiteurs, nb_visiteurs_n_1
+from visiteurs

@@ -1,0 +1,3 @@
+-- Checkouts per store and day with the comparable prior-year day.
+with {include:conversion}
+select dat_vte, date_n_1, num_ett, nb_pascai_transf from clients_n

@@ -1,0 +1,8 @@
+-- Per store and day: both years, screened copies and the conversion rate.
+with {include:conversion}
+select *,
+       case when nb_pascai_transf_corr / nullif(nb_visiteurs_corr, 0) < 0.3
+              or nb_pascai_transf_corr / nullif(nb_visiteurs_corr, 0) > 0.7 then null
+            else nb_pascai_transf_corr / nullif(nb_visiteurs_corr, 0)
+       end as tx_transfo
+from daily

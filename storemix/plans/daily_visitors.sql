@@ -1,0 +1,3 @@
+-- Visitors per store and day with the comparable prior-year day.
+with {include:conversion}
+select count_date, date_n_1, entity_number, nb_visiteurs from visiteurs_n

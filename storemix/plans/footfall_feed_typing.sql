@@ -1,0 +1,3 @@
+-- The people-counter feed typed, staff and passage zones dropped.
+with {include:conversion}
+select * from typed

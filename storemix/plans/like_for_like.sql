@@ -1,0 +1,3 @@
+-- Per store and day, each measure kept where its other-year counterpart exists.
+with {include:conversion}
+select * from lfl
