@@ -1,0 +1,9 @@
+-- Till lines of the sale-type mart scope with their article's hierarchy numbers.
+with {include:product_hierarchy}
+select t.*, h.num_ray, h.num_sray, h.num_typ, h.num_styp, h.num_typart
+from ticket_lines t
+join hierarchy h on h.num_art = t.num_art
+where t.num_bu = 1 and t.num_typett = 1
+  and t.dat_vte between date '2022-01-01' and current_date
+  and t.num_typtrn in (48, 50, 52, 47, 1, 54, 49, 2, 9, 8)
+  and t.num_ett <> 380 and h.num_typart <> 9

@@ -1,0 +1,21 @@
+-- Coded display labels of the product hierarchy.
+with {include:product_hierarchy}
+select num_art as product_id, lib_art as product_label,
+       num_ray as product_department_number,
+       cast(num_ray as varchar) || ' - '
+           || array_to_string(list_transform(string_split(lower(lib_ray), ' '),
+                                             lambda w: upper(w[1]) || w[2:]), ' ')
+           as product_department_label,
+       num_sray as product_sub_department_number,
+       cast(num_ray as varchar) || '-' || cast(num_sray as varchar) || ' - '
+           || array_to_string(list_transform(string_split(lower(lib_sray), ' '),
+                                             lambda w: upper(w[1]) || w[2:]), ' ')
+           as product_sub_department_label,
+       num_typ as product_type_number,
+       cast(num_ray as varchar) || '-' || cast(num_sray as varchar) || ' - '
+           || cast(num_typ as varchar) || ' - '
+           || array_to_string(list_transform(string_split(lower(lib_typ), ' '),
+                                             lambda w: upper(w[1]) || w[2:]), ' ')
+           as product_type_label,
+       num_styp as product_sub_type_number, lib_styp as product_sub_type_label, num_typart
+from hierarchy

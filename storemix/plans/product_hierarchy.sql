@@ -1,0 +1,3 @@
+-- Each article with its own label and its four hierarchy labels.
+with {include:product_hierarchy}
+select * from hierarchy
