@@ -21,20 +21,20 @@ _PARAM = re.compile(r"^--[ \t]*set[ \t]+([a-z_]+)[ \t]*=[ \t]*(.*)$", re.MULTILI
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 
-def _text(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+def _text(name: str, package: str) -> str:
+    return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def statement(name: str) -> str:
-    """Text of the SQL statement ``name`` with its fragments expanded."""
-    text = _text(name)
+def statement(name: str, package: str = __package__) -> str:
+    """Text of the SQL statement ``name`` of ``package`` with its fragments expanded."""
+    text = _text(name, package)
     params = {k: v.strip() for k, v in _PARAM.findall(text)}
     while _INCLUDE.search(text):
-        text = _INCLUDE.sub(lambda m: _text("_" + m.group(1)).strip().rstrip(","), text)
+        text = _INCLUDE.sub(lambda m: _text("_" + m.group(1), package).strip().rstrip(","), text)
     return _PLACEHOLDER.sub(lambda m: params.get(m.group(1), m.group(0)), text)
 
 
-def names() -> list[str]:
-    """Names of all statements shipped with the package."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+def names(package: str = __package__) -> list[str]:
+    """Names of all statements shipped with ``package``."""
+    return sorted(p.name[:-4] for p in resources.files(package).iterdir()
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
