@@ -73,7 +73,8 @@ def item_support(items: DataFrame, by: str | None = None,
                          "customer_sale_id", "ca_ttc", "qte")
             .groupBy("mois", "entity_number", *level)
             .agg(F.count_distinct("customer_sale_id").alias("nb_tickets_p"),
-                 F.sum("ca_ttc").alias("ca_ttc"), F.sum("qte").alias("qte")))
+                 F.sum("ca_ttc").cast("decimal(28,2)").alias("ca_ttc"),
+                 F.sum("qte").cast("decimal(28,2)").alias("qte")))
 
 
 def _group_match(left: DataFrame, right: DataFrame) -> Column:

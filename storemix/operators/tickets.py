@@ -15,6 +15,8 @@ LINE_COLUMNS = ("dat_vte", "num_ett", "num_rgrpcli", "num_tic", "heu_tic", "num_
                 "num_typett", "num_bu", "num_typtrn", "num_cde", "num_ligcde", "num_bulvte",
                 "num_art", "mnt_ttcdevbu", "mnt_ht", "mnt_mrg", "qte_art")
 HIERARCHY_NUMBERS = ("num_ray", "num_sray", "num_typ", "num_styp", "num_typart")
+# Type of summed money and quantities.
+MONEY = "decimal(28,2)"
 
 
 def eligible_lines(lines: DataFrame, hierarchy: DataFrame, scope: LineScope,
@@ -107,9 +109,8 @@ def ticket_totals(keyed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                    .agg(F.sum("ca_ttc").alias("ca_ttc"), F.sum("ca_ht").alias("ca_ht"),
                         F.sum("marge").alias("marge"), F.sum("qte").alias("qte"),
                         *([] if "num_ray" in by else [F.max("num_ray").alias("num_ray")])))
-    aggs = [F.sum("ca_ttc").alias("ca_ttc"), F.sum("ca_ht").alias("ca_ht"),
-            F.sum("marge").alias("marge"), F.sum("qte").alias("qte"),
-            F.count("num_art").alias("nb_articles")]
+    aggs = [F.sum(c).cast(MONEY).alias(c) for c in ("ca_ttc", "ca_ht", "marge", "qte")]
+    aggs.append(F.count("num_art").alias("nb_articles"))
     if not by:
         aggs.append(F.count_distinct("num_ray").alias("nb_rayons"))
     out = per_article.groupBy(*keys).agg(*aggs).withColumn("cpt_tic", signed_count("ca_ttc"))

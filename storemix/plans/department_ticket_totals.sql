@@ -1,0 +1,13 @@
+-- Per ticket and department sums, sign and distinct articles.
+-- set st_article_join = join
+-- set st_end = current_date
+-- set st_article_filter = and h.num_typart <> 9
+-- set cl_by =
+-- set cl_group =
+with {include:sale_type_staging}
+select customer_sale_id, customer_sale_date, entity_number, num_ray,
+       case when sum(ca_ttc) >= 0 then 1 else -1 end as cpt_tic,
+       sum(ca_ttc) as ca_ttc, sum(ca_ht) as ca_ht, sum(marge) as marge, sum(qte) as qte,
+       count(distinct num_art) as nb_articles
+from st_keyed
+group by customer_sale_id, customer_sale_date, entity_number, num_ray

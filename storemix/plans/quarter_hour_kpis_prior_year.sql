@@ -1,0 +1,5 @@
+-- Quarter-hour store KPIs on the comparable days of the previous year.
+-- set qh_start = 2024-03-02
+-- set qh_end = 2024-03-13
+with {include:quarter_hours}
+select * from quarter_hours

@@ -1,46 +1,5 @@
--- Net tickets, revenue and quantity per store, day and quarter hour
--- (stores 45 and 172, 2025-03-01 to 2025-03-12, hours 7 to 9), written as
--- plain joins over the source tables.
-with {include:product_hierarchy},
-lines as (
-    select strftime(t.dat_vte, '%Y%m%d') || '~' || cast(t.num_tic as varchar) || '~'
-           || cast(t.heu_tic as varchar) || '~' || cast(t.num_cai as varchar) || '~'
-           || cast(t.num_ett as varchar) || '~' || cast(t.num_typett as varchar) || '~'
-           || cast(t.num_bu as varchar) as customer_sale_id,
-           t.dat_vte as customer_sale_date,
-           t.num_ett as entity_number,
-           right('000000' || cast(t.heu_tic as varchar), 6) as clk,
-           t.mnt_ttcdevbu as ca_ttc,
-           t.qte_art as qte
-    from ticket_lines t
-    join hierarchy h on h.num_art = t.num_art
-    where t.num_bu = 1 and t.num_typett = 1
-      and t.dat_vte between date '2025-03-01' and date '2025-03-12'
-      and t.num_typtrn in (48, 50, 52, 47, 1, 54, 49, 2, 9, 8)
-      and h.num_typart <> 9 and h.num_ray <> 1
-      and t.num_ett in (45, 172)
-),
-clocked as (
-    select *, try_cast(substr(clk, 1, 2) as bigint) as hour,
-           try_cast(substr(clk, 3, 2) as bigint) as minute
-    from lines
-),
-tickets as (
-    select entity_number, customer_sale_date, customer_sale_id, clk, hour, minute,
-           case when sum(ca_ttc) >= 0 then 1 else -1 end as cpt_tic,
-           sum(ca_ttc) as ca_ttc, sum(qte) as qte
-    from clocked
-    where hour between 7 and 9
-    group by entity_number, customer_sale_date, customer_sale_id, clk, hour, minute
-)
-select entity_number, customer_sale_date,
-       case when minute between 0 and 14 then cast(hour as varchar) || ':00'
-            when minute between 15 and 29 then cast(hour as varchar) || ':15'
-            when minute between 30 and 44 then cast(hour as varchar) || ':30'
-            when minute between 45 and 59 then cast(hour as varchar) || ':45'
-       end as heure_ticket,
-       cast(sum(cpt_tic) as bigint) as nb_tickets,
-       sum(ca_ttc) as ca_ttc,
-       sum(qte) as qte
-from tickets
-group by all
+-- Net tickets, revenue and quantity per store, day and quarter hour.
+-- set qh_start = 2025-03-01
+-- set qh_end = 2025-03-12
+with {include:quarter_hours}
+select * from quarter_hours

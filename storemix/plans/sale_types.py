@@ -63,7 +63,10 @@ def build_staging(spark: SparkSession, data_dir: str, scope: LineScope,
 
 def exclude_web_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Till lines of the v1 scope, keyed, without lines that collect a web order."""
-    return _kept_lines(spark, data_dir, _scope(spark, 1))
+    return _kept_lines(spark, data_dir, _scope(spark, 1)).select(
+        "customer_sale_id", "customer_sale_date", "entity_number", "client_id", "num_cde",
+        "num_ligcde", "num_bulvte", "num_art", "num_ray", "num_sray", "num_typ",
+        "ca_ttc", "ca_ht", "marge", "qte")
 
 
 def ticket_article_totals(spark: SparkSession, data_dir: str) -> DataFrame:

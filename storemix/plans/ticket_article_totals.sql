@@ -1,0 +1,8 @@
+-- Measures per ticket, customer, document line, date, store and article.
+-- set st_article_join = join
+-- set st_end = current_date
+-- set st_article_filter = and h.num_typart <> 9
+-- set cl_by =
+-- set cl_group =
+with {include:sale_type_staging}
+select * from st_totals

@@ -1,0 +1,5 @@
+-- Tickets of the intraday scope with clock time, sign, revenue and quantity.
+-- set qh_start = 2025-03-01
+-- set qh_end = 2025-03-12
+with {include:quarter_hours}
+select * from timed

@@ -1,0 +1,6 @@
+-- The yearly top ten with baskets from all ten sale transaction types.
+-- set bi_types = 48, 50, 52, 47, 1, 54, 49, 2, 9, 8
+-- set tt_join = left join
+-- set tt_filter = 
+with {include:top_types}
+select * from ranked where rn <= 10

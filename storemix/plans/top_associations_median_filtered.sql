@@ -1,0 +1,6 @@
+-- The yearly top ten for antecedents at or above the median support.
+-- set bi_types = 48, 50, 52, 47, 1
+-- set tt_join = join
+-- set tt_filter = where s.nb_tickets_p >= (select quantile_cont(nb_tickets_p, 0.5) from support)
+with {include:top_types}
+select * from ranked where rn <= 10

@@ -1,42 +1,6 @@
--- For each type, the ten types most often bought with it in the year
--- (ties: consequent numbers, then labels, ascending).
+-- For each type, the ten types most often bought with it (ties: consequent numbers, then labels).
 -- set bi_types = 48, 50, 52, 47, 1
-with {include:basket_items},
-support as (
-    select product_department_number, product_sub_department_number, product_type_number,
-           count(distinct customer_sale_id) as nb_tickets_p, sum(ca_ttc) as ca_ttc, sum(qte) as qte
-    from items group by all
-),
-pairs as (
-    select a.product_department_number as num_rayon_principal, a.product_department_label as rayon_principal,
-           a.product_sub_department_number as num_srayon_principal,
-           a.product_sub_department_label as srayon_principal,
-           a.product_type_number as num_type_principal, a.product_type_label as type_principal,
-           b.product_department_number as num_rayon_associe, b.product_department_label as rayon_associe,
-           b.product_sub_department_number as num_srayon_associe,
-           b.product_sub_department_label as srayon_associe,
-           b.product_type_number as num_type_associe, b.product_type_label as type_associe,
-           count(distinct a.customer_sale_id) as nb_combinaisons,
-           sum(b.ca_ttc) as ca_ttc_associe, sum(b.marge) as marge_associe,
-           max(s.nb_tickets_p) as nb_tickets_principal, max(s.ca_ttc) as ca_ttc_principal,
-           max(s.qte) as qte_principal
-    from items a
-    join items b on a.customer_sale_id = b.customer_sale_id
-         and a.product_type_label <> b.product_type_label
-    left join support s on s.product_department_number = a.product_department_number
-         and s.product_sub_department_number = a.product_sub_department_number
-         and s.product_type_number = a.product_type_number
-    group by all
-),
-ranked as (
-    select *, row_number() over (
-               partition by num_rayon_principal, num_srayon_principal, num_type_principal
-               order by nb_combinaisons desc, num_rayon_associe asc nulls last, num_srayon_associe asc nulls last,
-                   num_type_associe asc nulls last, rayon_associe asc nulls last,
-                   srayon_associe asc nulls last, type_associe asc nulls last,
-                   num_rayon_principal asc nulls last, rayon_principal asc nulls last,
-                   num_srayon_principal asc nulls last, srayon_principal asc nulls last,
-                   num_type_principal asc nulls last, type_principal asc nulls last) as rn
-    from pairs
-)
+-- set tt_join = left join
+-- set tt_filter = 
+with {include:top_types}
 select * from ranked where rn <= 10
