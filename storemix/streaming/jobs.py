@@ -25,6 +25,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from storemix.config import IntradayParams, intraday_scope
 from storemix.functions import signed_count
@@ -61,9 +62,20 @@ def _run(spark: SparkSession, aggregate: DataFrame, home: str, finish) -> DataFr
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    if not _exists(spark, table):
+        # No input yet: an empty table of the result's columns.
+        return spark.createDataFrame([], finish(aggregate).schema)
     return spark.read.parquet(table)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def daily_visitors_stream(spark: SparkSession, source: str) -> DataFrame:
     """Visitors per store and day from the counter feed at ``source``.
 
