@@ -77,31 +77,42 @@ def item_support(items: DataFrame, by: str | None = None,
                  F.sum("qte").cast("decimal(28,2)").alias("qte")))
 
 
-def _group_match(left: DataFrame, right: DataFrame) -> Column:
-    return (left["mois"].eqNullSafe(right["_t_mois"])
-            & left["entity_number"].eqNullSafe(right["_t_store"]))
+def _with_thresholds(support: DataFrame, thresholds: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Keep support rows at or above their group's threshold.
+
+    With no group the single threshold is a scalar subquery, which Spark
+    evaluates once and inlines; per group it is an equi-join on the group
+    columns against one small row per group.
+    """
+    if not group:
+        value = thresholds.select("threshold").scalar()
+        return (support.where(F.col("nb_tickets_p") >= value)
+                .select(*support.columns, value.alias("threshold")))
+    t = thresholds.select(*[F.col(g).alias(f"_t_{g}") for g in group], "threshold")
+    cond = F.lit(True)
+    for g in group:
+        cond = cond & (F.col(g) == F.col(f"_t_{g}"))
+    return (support.join(t, cond, "inner")
+            .where(F.col("nb_tickets_p") >= F.col("threshold"))
+            .select(*support.columns, "threshold"))
 
 
-def frequent_items(support: DataFrame, q: float) -> DataFrame:
+def frequent_items(support: DataFrame, q: float, group: Sequence[str] = ()) -> DataFrame:
     """Support rows at or above the exact percentile ``q`` of their group.
 
-    The group is the (``mois``, ``entity_number``) pair of the support rows,
-    so one function serves the whole period, each month and each store.
-    ``percentile`` interpolates linearly between the two nearest ranks; the
-    support table has one row per item and group, so each group's values
-    are few.  Thresholds are one row per group and join back on the group.
+    ``group`` is ``()`` for the whole period, ``("mois",)`` per month or
+    ``("entity_number",)`` per store.  ``percentile`` interpolates linearly
+    between the two nearest ranks; the support table has one row per item
+    and group, so each group's values are few.
     """
-    thresholds = (support.groupBy("mois", "entity_number")
+    thresholds = (support.groupBy(*group)
                   .agg(F.percentile(F.col("nb_tickets_p").cast("double"), F.lit(q))
-                       .alias("threshold"))
-                  .select(F.col("mois").alias("_t_mois"), F.col("entity_number").alias("_t_store"),
-                          "threshold"))
-    joined = support.join(thresholds, _group_match(support, thresholds), "inner")
-    return (joined.where(F.col("nb_tickets_p") >= F.col("threshold"))
-            .select(*support.columns, "threshold"))
+                       .alias("threshold")))
+    return _with_thresholds(support, thresholds, group)
 
 
-def frequent_items_approx(support: DataFrame, q: float, rank_error: float = 0.01) -> DataFrame:
+def frequent_items_approx(support: DataFrame, q: float, group: Sequence[str] = (),
+                          rank_error: float = 0.01) -> DataFrame:
     """As :func:`frequent_items` with an approximate percentile per group.
 
     ``percentile_approx`` keeps a bounded quantile sketch per group instead
@@ -109,14 +120,10 @@ def frequent_items_approx(support: DataFrame, q: float, rank_error: float = 0.01
     ``rank_error`` of the group size from the exact rank.
     """
     accuracy = max(100, int(round(10.0 / rank_error)))
-    thresholds = (support.groupBy("mois", "entity_number")
+    thresholds = (support.groupBy(*group)
                   .agg(F.percentile_approx("nb_tickets_p", q, accuracy).cast("double")
-                       .alias("threshold"))
-                  .select(F.col("mois").alias("_t_mois"), F.col("entity_number").alias("_t_store"),
-                          "threshold"))
-    joined = support.join(thresholds, _group_match(support, thresholds), "inner")
-    return (joined.where(F.col("nb_tickets_p") >= F.col("threshold"))
-            .select(*support.columns, "threshold"))
+                       .alias("threshold")))
+    return _with_thresholds(support, thresholds, group)
 
 
 def _reduced_items(items: DataFrame, extra_keys: Sequence[str]) -> DataFrame:
@@ -246,7 +253,8 @@ def _store_pairs(items: DataFrame, antecedent: Sequence[str], consequent: Sequen
                  support_level: Sequence[str], q: float, different: Sequence[str]) -> DataFrame:
     """Per-store pairs whose antecedent reaches the store's percentile ``q``,
     with the antecedent's store support and the association rate."""
-    support = frequent_items(item_support(items, by="store", level=support_level), q)
+    support = frequent_items(item_support(items, by="store", level=support_level), q,
+                             group=("entity_number",))
     s = support.select("entity_number",
                        *[F.col(c).alias(out_name(c, "principal")) for c in support_level],
                        F.col("nb_tickets_p").alias("nb_tickets_principal"),

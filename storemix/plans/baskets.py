@@ -72,7 +72,7 @@ def frequent_items(spark: SparkSession, data_dir: str,
                    params: AssociationParams = AssociationParams()) -> DataFrame:
     """Per store, types reaching the store's exact 20th percentile of support."""
     support = ops.item_support(items(spark, data_dir), by="store")
-    return ops.frequent_items(support, params.store_quantile).select(
+    return ops.frequent_items(support, params.store_quantile, group=("entity_number",)).select(
         "mois", "entity_number", *ops.TYPE_NUMBERS, "nb_tickets_p", "threshold")
 
 
@@ -80,7 +80,7 @@ def frequent_items_approx(spark: SparkSession, data_dir: str,
                           params: AssociationParams = AssociationParams()) -> DataFrame:
     """Per store, types reaching an approximate 20th percentile of support."""
     support = ops.item_support(items(spark, data_dir), by="store")
-    return ops.frequent_items_approx(support, params.store_quantile,
+    return ops.frequent_items_approx(support, params.store_quantile, ("entity_number",),
                                      params.relative_rank_error).select(
         "entity_number", *ops.TYPE_NUMBERS, "nb_tickets_p", "threshold")
 

@@ -216,11 +216,15 @@ def test_subdepartment_pairs_need_different_numbers_or_labels(spark):
 def test_exact_percentile_thresholds(spark):
     support = df(spark, "mois date, entity_number bigint, product_type_number bigint, "
                         "nb_tickets_p bigint",
-                 [(None, None, t, n) for t, n in ((1, 1), (2, 2), (3, 10))])
+                 [(None, s, t, n) for s in (7, 45) for t, n in ((1, 1), (2, 2), (3, 10))])
+    one_store = support.where(F.col("entity_number") == 7)
     for q, threshold in ((0.5, 2.0), (0.2, 1.4)):
-        kept = baskets.frequent_items(support, q).collect()
+        kept = baskets.frequent_items(one_store, q).collect()
         assert sorted(r.nb_tickets_p for r in kept) == [2, 10]
         assert {round(r.threshold, 9) for r in kept} == {threshold}
+        per_store = baskets.frequent_items(support, q, group=("entity_number",)).collect()
+        assert sorted(r.nb_tickets_p for r in per_store) == [2, 2, 10, 10]
+        assert {round(r.threshold, 9) for r in per_store} == {threshold}
 
 
 def test_spread_counts_only_stores_where_the_pair_occurs(spark):
