@@ -1,20 +1,48 @@
-"""Joins whose left side has many rows that can never match.
-
-Most till lines have no order number, many are anonymous, and so on: in a
-left or anti join on such keys, all those rows would hash to the partition
-of the null key and make one task as large as a third of the data.  Rows
-with a null key can never match under plain equality, so they bypass the
-join entirely and are appended unchanged (with null right-hand columns for a
-left join).  Only rows that can match are shuffled.
+"""Join helpers: size-checked broadcasts and null-key bypasses.
+
+Dimension tables (the product hierarchy, for instance) grow with the
+catalogue, not with sales, but Spark's planner estimates a joined or
+aggregated dimension by multiplying its inputs' sizes and may then prefer to
+broadcast the fact side.  :func:`bounded_broadcast` counts the dimension and
+broadcasts it only when it holds at most a given number of rows; above that
+the join is left to a shuffled sort-merge join.
+
+Joins whose left side has many rows that can never match: most till lines
+have no order number, many are anonymous, and so on.  Under plain equality
+a row with a null key never matches, yet a shuffled join would still send
+all of them to the one partition of the null key, making one task as large
+as a third of the data.  :func:`left_join_present` gives each such row a
+salt (a hash of the row, from 1 to ``spread``) as an extra join key while
+every matchable row and every right-hand row carry salt 0: the rows that
+cannot match spread over all partitions and still never match, in a single
+join with no second pass over the input.  The salt is computed from the row
+itself, so a recomputed task sends every row where it went before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Largest dimension, in rows, that is broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(dimension: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``dimension`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows.  A small dimension is also
+    persisted, so the broadcast and later jobs of the session reuse it
+    instead of recomputing it; a larger one is returned unchanged and joins
+    by shuffle.
+    """
+    if dimension.limit(max_rows + 1).count() > max_rows:
+        return dimension
+    return F.broadcast(dimension.persist(StorageLevel.MEMORY_AND_DISK))
+
 
 def _all_present(cols: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -25,24 +53,24 @@ def _all_present(cols: Sequence[str]) -> Column:
 
 def left_join_present(left: DataFrame, right: DataFrame, condition: Column,
                       left_keys: Sequence[str], how: str = "left",
-                      must_hold: Column | None = None) -> DataFrame:
+                      must_hold: Column | None = None, spread: int = 1024) -> DataFrame:
     """``left.join(right, condition, how)`` for ``how`` in left / left_anti.
 
     ``left_keys`` are the left columns the condition compares with plain
     equality; rows with a null in any of them, or failing ``must_hold``,
-    skip the join.  ``condition`` must refer to ``left`` and ``right`` through
-    their DataFrame aliases or unambiguous column names.
+    cannot match and are spread over ``spread`` salts.  Column names of the
+    two sides must not clash.
     """
+    if how not in ("left", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
     can_match = _all_present(left_keys)
     if must_hold is not None:
         can_match = can_match & F.coalesce(must_hold, F.lit(False))
-    probe = left.where(can_match)
-    rest = left.where(~can_match)
-    joined = probe.join(right, condition, how)
-    if how == "left_anti":
-        return joined.unionByName(rest)
-    if how != "left":
-        raise ValueError(f"unsupported join type {how!r}")
-    missing = [F.lit(None).cast(f.dataType).alias(f.name)
-               for f in joined.schema.fields if f.name not in set(rest.columns)]
-    return joined.unionByName(rest.select("*", *missing))
+    salt = (F.when(can_match, F.lit(0))
+            .otherwise(F.pmod(F.hash(*[F.col(c) for c in left.columns]), F.lit(spread)) + 1))
+    salted = left.withColumn("_join_salt", salt)
+    # pmod(hash, 1) is always 0 but is not constant-folded, so the salt stays a join key.
+    anchored = right.withColumn("_join_salt_r",
+                                F.pmod(F.hash(*[F.col(c) for c in right.columns]), F.lit(1)))
+    joined = salted.join(anchored, condition & (F.col("_join_salt") == F.col("_join_salt_r")), how)
+    return joined.drop("_join_salt", "_join_salt_r")

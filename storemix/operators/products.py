@@ -4,6 +4,8 @@ Labels are matched on the article's ``cod_*`` codes while the output carries
 its ``num_*`` numbers.  The label table is a small dimension (one row per
 hierarchy node label); Spark broadcasts it when its measured size is under
 the broadcast threshold and falls back to a shuffled join otherwise.
+Repeated label rows are removed once, by the final ``distinct`` over whole
+rows.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ HIERARCHY_COLUMNS = ("num_art", "lib_art", "num_ray", "lib_ray", "num_sray", "li
 
 def _level(labels: DataFrame, niv: int, keys: list[tuple[str, str]], label: str) -> DataFrame:
     cols = [F.col(src).alias(dst) for src, dst in keys] + [F.col("lib").alias(label)]
-    return labels.where(F.col("niv") == niv).select(*cols).distinct()
+    return labels.where(F.col("niv") == niv).select(*cols)
 
 
 def product_hierarchy(articles: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storemix.config import SERVICE_ARTICLE_KIND, LineScope
 from storemix.functions import signed_count, ticket_id
+from storemix.operators.joins import bounded_broadcast
 from storemix.sources.tables import date_between
 
 LINE_COLUMNS = ("dat_vte", "num_ett", "num_rgrpcli", "num_tic", "heu_tic", "num_cai",
@@ -30,6 +31,10 @@ def eligible_lines(lines: DataFrame, hierarchy: DataFrame, scope: LineScope,
     (an article whose node carries two labels is counted under each).  A null
     in a tested column fails the test.  ``carry`` lists extra ``hierarchy``
     columns (labels, for instance) to attach as well.
+
+    The hierarchy is broadcast when its row count is within
+    :data:`storemix.operators.joins.DEFAULT_BROADCAST_ROWS`, so the till lines
+    are never shuffled just to attach it; a larger catalogue joins by shuffle.
     """
     cond = (F.col("num_bu") == 1) & (F.col("num_typett") == 1)
     cond = cond & date_between("dat_vte", scope.start, scope.end)
@@ -43,8 +48,9 @@ def eligible_lines(lines: DataFrame, hierarchy: DataFrame, scope: LineScope,
         h = h.where(F.col("num_typart") != SERVICE_ARTICLE_KIND)
         if scope.excluded_department is not None:
             h = h.where(F.col("num_ray") != scope.excluded_department)
-        return scoped.join(h, "num_art", "inner").select(*LINE_COLUMNS, *HIERARCHY_NUMBERS, *carry)
-    return scoped.join(h, "num_art", "left").select(*LINE_COLUMNS, *HIERARCHY_NUMBERS, *carry)
+    how = "inner" if scope.article_filter else "left"
+    return (scoped.join(bounded_broadcast(h), "num_art", how)
+            .select(*LINE_COLUMNS, *HIERARCHY_NUMBERS, *carry))
 
 
 KEYED_COLUMNS = ("customer_sale_id", "customer_sale_date", "entity_number", "client_id",
