@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,17 +131,18 @@ def department_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Marts -----------------------------------------------------------------------
 
-def store_mart(staged: DataFrame) -> DataFrame:
-    return st.sale_type_mart(staged)
+def store_mart(staged: DataFrame, partitioned: bool = False) -> DataFrame:
+    return st.sale_type_mart(staged, partitioned=partitioned)
 
 
-def department_mart(staged: DataFrame, local_sale_type: bool = False) -> DataFrame:
+def department_mart(staged: DataFrame, local_sale_type: bool = False,
+                    partitioned: bool = False) -> DataFrame:
     return st.sale_type_mart(staged, levels=["num_ray"], local_sale_type=local_sale_type,
-                             with_service=True)
+                             with_service=True, partitioned=partitioned)
 
 
-def subdepartment_mart(staged: DataFrame) -> DataFrame:
-    return st.sale_type_mart(staged, levels=["num_ray", "num_sray"])
+def subdepartment_mart(staged: DataFrame, partitioned: bool = False) -> DataFrame:
+    return st.sale_type_mart(staged, levels=["num_ray", "num_sray"], partitioned=partitioned)
 
 
 def store_sale_type_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +175,18 @@ def _refresh(spark: SparkSession, data_dir: str, scope: LineScope, suffix: str,
              local_departments: bool) -> DataFrame:
     staging_name = "vente_tickets_step" + suffix
     staged = build_staging(spark, data_dir, scope, staging_name)
+    # The three marts share one ticket partitioning of the staging rows.
+    shared = st.partition_by_ticket(staged).persist(StorageLevel.MEMORY_AND_DISK)
     marts = {
-        MART_TABLES[0] + suffix: store_mart(staged),
-        MART_TABLES[1] + suffix: department_mart(staged, local_sale_type=local_departments),
-        MART_TABLES[2] + suffix: subdepartment_mart(staged),
+        MART_TABLES[0] + suffix: store_mart(shared, partitioned=True),
+        MART_TABLES[1] + suffix: department_mart(shared, local_sale_type=local_departments,
+                                                 partitioned=True),
+        MART_TABLES[2] + suffix: subdepartment_mart(shared, partitioned=True),
     }
     report = [_summary(staging_name, staged)]
     for name, mart in marts.items():
         report.append(_summary(name, publish_table(mart, name)))
+    shared.unpersist()
     out = report[0]
     for r in report[1:]:
         out = out.unionByName(r)
