@@ -131,18 +131,18 @@ def department_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Marts -----------------------------------------------------------------------
 
-def store_mart(staged: DataFrame, partitioned: bool = False) -> DataFrame:
-    return st.sale_type_mart(staged, partitioned=partitioned)
+def store_mart(staged: DataFrame, prepared: bool = False) -> DataFrame:
+    return st.sale_type_mart(staged, prepared=prepared)
 
 
 def department_mart(staged: DataFrame, local_sale_type: bool = False,
-                    partitioned: bool = False) -> DataFrame:
+                    prepared: bool = False) -> DataFrame:
     return st.sale_type_mart(staged, levels=["num_ray"], local_sale_type=local_sale_type,
-                             with_service=True, partitioned=partitioned)
+                             with_service=True, prepared=prepared)
 
 
-def subdepartment_mart(staged: DataFrame, partitioned: bool = False) -> DataFrame:
-    return st.sale_type_mart(staged, levels=["num_ray", "num_sray"], partitioned=partitioned)
+def subdepartment_mart(staged: DataFrame, prepared: bool = False) -> DataFrame:
+    return st.sale_type_mart(staged, levels=["num_ray", "num_sray"], prepared=prepared)
 
 
 def store_sale_type_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,13 +175,14 @@ def _refresh(spark: SparkSession, data_dir: str, scope: LineScope, suffix: str,
              local_departments: bool) -> DataFrame:
     staging_name = "vente_tickets_step" + suffix
     staged = build_staging(spark, data_dir, scope, staging_name)
-    # The three marts share one ticket partitioning of the staging rows.
-    shared = st.partition_by_ticket(staged).persist(StorageLevel.MEMORY_AND_DISK)
+    # The three marts share one set of ticket-article rows, partitioned by ticket.
+    shared = st.partition_by_ticket(st.ticket_article_rows(staged)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     marts = {
-        MART_TABLES[0] + suffix: store_mart(shared, partitioned=True),
+        MART_TABLES[0] + suffix: store_mart(shared, prepared=True),
         MART_TABLES[1] + suffix: department_mart(shared, local_sale_type=local_departments,
-                                                 partitioned=True),
-        MART_TABLES[2] + suffix: subdepartment_mart(shared, partitioned=True),
+                                                 prepared=True),
+        MART_TABLES[2] + suffix: subdepartment_mart(shared, prepared=True),
     }
     report = [_summary(staging_name, staged)]
     for name, mart in marts.items():
