@@ -78,3 +78,20 @@ def test_pair_counts_are_symmetric_and_rates_are_fractions(spark):
     assert forward.exceptAll(backward).count() == 0
     rates = baskets.store_association_rates(spark, data_dir("sf0.01"))
     assert rates.where((F.col("taux_asso") <= 0) | (F.col("taux_asso") > 1)).count() == 0
+
+
+def test_mart_groups_tickets_only_after_summing_lines_per_article(spark, capsys):
+    staged = build_staging(spark, data_dir("sf0.001"), marts_v1(run_date(spark)),
+                           "staging_plan_probe")
+    capsys.readouterr()
+    store_mart(staged).explain()
+    lines = [line.strip() for line in capsys.readouterr().out.splitlines()]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    # Monthly aggregate, ticket partitioning, ticket-article partial aggregate.
+    assert len(exchanges) == 3
+    assert not any("Join" in line for line in lines)
+    by_ticket = [i for i in exchanges if "REPARTITION_BY_COL" in lines[i]]
+    assert len(by_ticket) == 1
+    below = lines[by_ticket[0] + 1:]
+    assert below[0].startswith("+- HashAggregate") and "Exchange" in below[1]
+    assert "partial_" in below[2]

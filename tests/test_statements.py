@@ -70,7 +70,8 @@ JOBS = {
 # Jobs also checked on the sample with nulls, repeated rows and repeated keys.
 ODD = ["product_hierarchy", "eligible_ticket_lines", "attach_discounts", "ticket_lines_load",
        "quarter_hour_store_kpis", "regroup_tickets", "classify_ticket_departments",
-       "store_sale_type_mart", "department_local_sale_type_mart", "basket_items_with_discounts",
+       "store_sale_type_mart", "department_sale_type_mart", "department_local_sale_type_mart",
+       "subdepartment_sale_type_mart", "service_penetration", "basket_items_with_discounts",
        "item_pairs", "store_association_rates", "type_association_spread",
        "subdepartment_association_spread", "monthly_type_associations",
        "footfall_feed_typing", "daily_conversion", "monthly_conversion_mart"]
