@@ -9,6 +9,7 @@ from storemix.config import SALE_TRANSACTION_TYPES, AssociationParams, LineScope
 from storemix.operators import baskets as ops
 from storemix.operators.tickets import attach_discounts, eligible_lines, identify_tickets
 from storemix.plans.inputs import display_labels
+from storemix.sources.sinks import cut_lineage
 from storemix.sources.tables import read_table
 
 LABELS = ("product_department_label", "product_sub_department_label", "product_type_label")
@@ -45,6 +46,16 @@ def items(spark: SparkSession, data_dir: str, scope: LineScope | None = None) ->
     return ops.basket_items(_keyed(_scoped(spark, data_dir, scope or association_scope())))
 
 
+def report_items(spark: SparkSession, data_dir: str, scope: LineScope | None = None) -> DataFrame:
+    """Basket items computed once for a report that reads them in several branches.
+
+    Support, pair counts and antecedent totals all start from the items; the
+    checkpoint makes them one pass over the till lines instead of one per
+    branch.
+    """
+    return cut_lineage(items(spark, data_dir, scope))
+
+
 def basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ticket and product type of the association year."""
     return items(spark, data_dir)
@@ -92,13 +103,14 @@ def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_association_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store and type pair: association rate and rank from best and worst."""
-    return ops.store_association_rates(items(spark, data_dir), AssociationParams().store_quantile)
+    return ops.store_association_rates(report_items(spark, data_dir),
+                                       AssociationParams().store_quantile)
 
 
 def top_type_associations(spark: SparkSession, data_dir: str,
                           params: AssociationParams = AssociationParams()) -> DataFrame:
     """The ten types most often bought with each type during the year."""
-    return ops.top_associations(items(spark, data_dir), params.top_k)
+    return ops.top_associations(report_items(spark, data_dir), params.top_k)
 
 
 def top_associations_all_transaction_types(spark: SparkSession, data_dir: str,
@@ -106,28 +118,28 @@ def top_associations_all_transaction_types(spark: SparkSession, data_dir: str,
                                            ) -> DataFrame:
     """The yearly top ten, with baskets from all ten sale transaction types."""
     scope = association_scope(transaction_types=SALE_TRANSACTION_TYPES)
-    return ops.top_associations(items(spark, data_dir, scope), params.top_k)
+    return ops.top_associations(report_items(spark, data_dir, scope), params.top_k)
 
 
 def top_associations_median_filtered(spark: SparkSession, data_dir: str,
                                      params: AssociationParams = AssociationParams()
                                      ) -> DataFrame:
     """The yearly top ten for antecedents at or above the median support."""
-    return ops.top_associations(items(spark, data_dir), params.top_k,
+    return ops.top_associations(report_items(spark, data_dir), params.top_k,
                                 min_quantile=params.monthly_quantile)
 
 
 def monthly_type_associations(spark: SparkSession, data_dir: str,
                               params: AssociationParams = AssociationParams()) -> DataFrame:
     """Per month and frequent type, the five types most often bought with it."""
-    return ops.monthly_associations(items(spark, data_dir), params.monthly_top_k,
+    return ops.monthly_associations(report_items(spark, data_dir), params.monthly_top_k,
                                     params.monthly_quantile)
 
 
 def type_association_spread(spark: SparkSession, data_dir: str,
                             params: AssociationParams = AssociationParams()) -> DataFrame:
     """Type-to-type associations with best and worst store, top ten per type."""
-    return ops.type_association_spread(items(spark, data_dir), params.top_k,
+    return ops.type_association_spread(report_items(spark, data_dir), params.top_k,
                                        params.store_quantile)
 
 
@@ -135,7 +147,7 @@ def subdepartment_type_association_spread(spark: SparkSession, data_dir: str,
                                           params: AssociationParams = AssociationParams()
                                           ) -> DataFrame:
     """Sub-department-to-type associations with best and worst store."""
-    return ops.subdepartment_type_spread(items(spark, data_dir), params.top_k,
+    return ops.subdepartment_type_spread(report_items(spark, data_dir), params.top_k,
                                          params.store_quantile)
 
 
@@ -143,4 +155,5 @@ def subdepartment_association_spread(spark: SparkSession, data_dir: str,
                                      params: AssociationParams = AssociationParams()
                                      ) -> DataFrame:
     """Sub-department-to-sub-department associations with best and worst store."""
-    return ops.subdepartment_spread(items(spark, data_dir), params.top_k, params.store_quantile)
+    return ops.subdepartment_spread(report_items(spark, data_dir), params.top_k,
+                                    params.store_quantile)

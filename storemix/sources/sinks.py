@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from storemix.session import table_path
+from storemix.session import table_path, work_dir
 
 
 def publish_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -36,3 +36,21 @@ def publish_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
 def read_published(spark, name: str) -> DataFrame:
     """Read a table written by :func:`publish_table`."""
     return spark.read.parquet(table_path(spark, name))
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once now and written to the checkpoint folder.
+
+    A job that reads ``df`` in several branches (support, pairs, totals)
+    then computes it once, and a lost executor recovers from the written
+    rows instead of from the sources.  The folder is the context's
+    checkpoint directory, set by ``spark.checkpoint.dir``; only when none is
+    set is one named under :func:`storemix.session.work_dir`.  Spark deletes
+    the files once the returned DataFrame is no longer referenced when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(work_dir(spark) + "/checkpoints")
+    return df.checkpoint(eager=True)

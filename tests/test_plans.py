@@ -95,3 +95,13 @@ def test_mart_groups_tickets_only_after_summing_lines_per_article(spark, capsys)
     below = lines[by_ticket[0] + 1:]
     assert below[0].startswith("+- HashAggregate") and "Exchange" in below[1]
     assert "partial_" in below[2]
+
+
+@pytest.mark.parametrize("name", ["top_type_associations", "monthly_type_associations",
+                                  "type_association_spread"])
+def test_reports_read_the_till_lines_once(spark, capsys, name):
+    # The items are checkpointed before the report is planned, so the report's
+    # branches (support, pairs, totals) start from them, not from the scan.
+    text = plan_text(getattr(baskets, name)(spark, data_dir("sf0.001")), capsys)
+    assert "ticket_lines.parquet" not in text
+    assert "ExistingRDD" in text
