@@ -24,7 +24,7 @@ from storemix.operators import sale_types as st
 from storemix.operators.tickets import ticket_totals as ticket_totals_op
 from storemix.plans.inputs import keyed_lines
 from storemix.session import last_closed_day, run_date
-from storemix.sources.sinks import publish_table
+from storemix.sources.sinks import cut_lineage, publish_table
 from storemix.sources.tables import read_table
 
 STAGING_TABLE = {"marts_v1": "ticket_staging", "marts_v2": "ticket_staging_v2"}
@@ -55,8 +55,13 @@ def _linked(spark: SparkSession, data_dir: str, scope: LineScope) -> DataFrame:
 
 def build_staging(spark: SparkSession, data_dir: str, scope: LineScope,
                   table: str | None = None) -> DataFrame:
-    """Regroup the linked staging rows once and publish them; return the table."""
-    regrouped = docs.regroup_tickets(_linked(spark, data_dir, scope))
+    """Regroup the linked staging rows once and publish them; return the table.
+
+    The regrouping reads the linked rows twice (its anchors and the rows it
+    moves), so they are checkpointed first: the till lines are scanned,
+    scoped and linked to their documents once.
+    """
+    regrouped = docs.regroup_tickets(cut_lineage(_linked(spark, data_dir, scope)))
     return publish_table(regrouped, table or STAGING_TABLE.get(scope.name, f"staging_{scope.name}"))
 
 
