@@ -105,3 +105,48 @@ def test_reports_read_the_till_lines_once(spark, capsys, name):
     text = plan_text(getattr(baskets, name)(spark, data_dir("sf0.001")), capsys)
     assert "ticket_lines.parquet" not in text
     assert "ExistingRDD" in text
+
+
+def test_a_ticket_with_a_third_of_all_lines_reaches_the_ticket_shuffle_as_one_row_per_article(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from storemix.operators import sale_types as st
+
+    day = dt.date(2024, 5, 6)
+    hot = "20240506~1~100000~1~7~1~1"
+    rows = []
+    for i in range(3000):  # one ticket, 3000 lines over four articles
+        rows.append((hot, day, 7, 2, 20, 100 + i % 4, 1, Decimal("1.00")))
+    for t in range(2000):  # 2000 ordinary tickets of three lines each
+        for j in range(3):
+            rows.append((f"20240506~{t + 2}~100000~1~7~1~1", day, 7, 2, 20, 200 + j, 1,
+                         Decimal("2.00")))
+    staged = (spark.createDataFrame(
+        rows, "customer_sale_id string, customer_sale_date date, entity_number bigint, "
+              "num_ray bigint, num_sray bigint, num_art bigint, num_typ bigint, "
+              "ca_ttc decimal(28,2)")
+        .withColumn("ca_ht", F.col("ca_ttc")).withColumn("marge", F.col("ca_ttc"))
+        .withColumn("qte", F.lit(1).cast("decimal(28,2)"))
+        .withColumn("client_id", F.lit(None).cast("bigint"))
+        .withColumn("num_cde", F.lit(None).cast("bigint"))
+        .withColumn("num_bulvte", F.lit(0).cast("bigint"))
+        .withColumn("num_ligcde", F.lit(None).cast("bigint"))
+        .withColumn("top_simulation_cmd", F.lit(None).cast("int"))
+        .withColumn("top_simulation_bve", F.lit(None).cast("int"))
+        .withColumn("top_appointement_cmd", F.lit(None).cast("int"))
+        .withColumn("top_appointement_bve", F.lit(None).cast("int"))
+        .repartition(8))
+
+    partitioned = st.partition_by_ticket(st.ticket_article_rows(staged))
+    assert partitioned.where(F.col("customer_sale_id") == hot).count() == 4
+    sizes = [r["n"] for r in partitioned.groupBy(F.spark_partition_id().alias("p"))
+             .agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert max(sizes) <= 2 * sum(sizes) / len(sizes) + 4
+
+    mart = st.sale_type_mart(staged).collect()
+    assert len(mart) == 1
+    assert mart[0]["nb_tickets"] == 2001
+    assert mart[0]["ca_ttc"] == Decimal("3000.00") + Decimal("12000.00")
+    assert mart[0]["nb_articles"] == 4 + 2000 * 3
+    assert mart[0]["nb_tic_sans_acte"] == 2001
