@@ -53,16 +53,23 @@ def _linked(spark: SparkSession, data_dir: str, scope: LineScope) -> DataFrame:
     return docs.link_sales_documents(totals, orders, slips)
 
 
-def build_staging(spark: SparkSession, data_dir: str, scope: LineScope,
-                  table: str | None = None) -> DataFrame:
-    """Regroup the linked staging rows once and publish them; return the table.
+def regrouped_staging(spark: SparkSession, data_dir: str, scope: LineScope) -> DataFrame:
+    """The linked staging rows after the one-hop regrouping, not published.
 
     The regrouping reads the linked rows twice (its anchors and the rows it
     moves), so they are checkpointed first: the till lines are scanned,
-    scoped and linked to their documents once.
+    scoped and linked to their documents once.  The checkpoint belongs to
+    this call, so jobs built on several folders in one session never read
+    each other's rows.
     """
-    regrouped = docs.regroup_tickets(cut_lineage(_linked(spark, data_dir, scope)))
-    return publish_table(regrouped, table or STAGING_TABLE.get(scope.name, f"staging_{scope.name}"))
+    return docs.regroup_tickets(cut_lineage(_linked(spark, data_dir, scope)))
+
+
+def build_staging(spark: SparkSession, data_dir: str, scope: LineScope,
+                  table: str | None = None) -> DataFrame:
+    """Regroup the linked staging rows once and publish them; return the table."""
+    return publish_table(regrouped_staging(spark, data_dir, scope),
+                         table or STAGING_TABLE.get(scope.name, f"staging_{scope.name}"))
 
 
 # Single stages ---------------------------------------------------------------
@@ -111,17 +118,17 @@ def regroup_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document flags and sale type per regrouped ticket (v1 scope)."""
-    return st.classify_tickets(build_staging(spark, data_dir, _scope(spark, 1)))
+    return st.classify_tickets(regrouped_staging(spark, data_dir, _scope(spark, 1)))
 
 
 def classify_ticket_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document flags and sale type per regrouped ticket and department (v2 scope)."""
-    return st.classify_tickets(build_staging(spark, data_dir, _scope(spark, 2)), by=["num_ray"])
+    return st.classify_tickets(regrouped_staging(spark, data_dir, _scope(spark, 2)), by=["num_ray"])
 
 
 def service_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cutting-service tickets and revenue per month, store and department."""
-    return st.service_penetration(build_staging(spark, data_dir, _scope(spark, 1)))
+    return st.service_penetration(regrouped_staging(spark, data_dir, _scope(spark, 1)))
 
 
 def ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,22 +159,23 @@ def subdepartment_mart(staged: DataFrame, prepared: bool = False) -> DataFrame:
 
 def store_sale_type_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month x store sale-type mart (v1 scope)."""
-    return store_mart(build_staging(spark, data_dir, _scope(spark, 1)))
+    return store_mart(regrouped_staging(spark, data_dir, _scope(spark, 1)))
 
 
 def department_sale_type_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month x store x department mart with the whole ticket's sale type (v1 scope)."""
-    return department_mart(build_staging(spark, data_dir, _scope(spark, 1)))
+    return department_mart(regrouped_staging(spark, data_dir, _scope(spark, 1)))
 
 
 def department_local_sale_type_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month x store x department mart, sale type decided per department (v2 scope)."""
-    return department_mart(build_staging(spark, data_dir, _scope(spark, 2)), local_sale_type=True)
+    return department_mart(regrouped_staging(spark, data_dir, _scope(spark, 2)),
+                           local_sale_type=True)
 
 
 def subdepartment_sale_type_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month x store x department x sub-department mart (v1 scope)."""
-    return subdepartment_mart(build_staging(spark, data_dir, _scope(spark, 1)))
+    return subdepartment_mart(regrouped_staging(spark, data_dir, _scope(spark, 1)))
 
 
 # Refreshes -------------------------------------------------------------------

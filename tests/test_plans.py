@@ -107,7 +107,7 @@ def test_reports_read_the_till_lines_once(spark, capsys, name):
     assert "ExistingRDD" in text
 
 
-def test_a_ticket_with_a_third_of_all_lines_reaches_the_ticket_shuffle_as_one_row_per_article(spark):
+def test_a_ticket_with_a_third_of_all_lines_is_shuffled_as_one_row_per_article(spark):
     import datetime as dt
     from decimal import Decimal
 
