@@ -1,0 +1,45 @@
+tickets as (
+    select distinct customer_sale_id, customer_sale_date from staging
+),
+store_rows as (
+    select cast(date_trunc('month', t.customer_sale_date) as date) as mois, a.entity_number,
+           sum(a.ca_ttc) as ca_ttc
+    from tickets t
+    left join (select customer_sale_id, customer_sale_date, entity_number, sum(ca_ttc) as ca_ttc
+               from staging group by all) a
+         on a.customer_sale_id = t.customer_sale_id
+        and a.customer_sale_date = t.customer_sale_date
+    group by all
+),
+department_rows as (
+    select cast(date_trunc('month', t.customer_sale_date) as date) as mois, a.entity_number,
+           {department_key} as num_ray, sum(a.ca_ttc) as ca_ttc
+    from {department_tickets} t
+    left join (select customer_sale_id, customer_sale_date, entity_number, num_ray,
+                      sum(ca_ttc) as ca_ttc
+               from staging group by all) a
+         on a.customer_sale_id = t.customer_sale_id
+        and a.customer_sale_date = t.customer_sale_date {department_on}
+    group by all
+),
+subdepartment_rows as (
+    select cast(date_trunc('month', t.customer_sale_date) as date) as mois, a.entity_number,
+           a.num_ray, a.num_sray, sum(a.ca_ttc) as ca_ttc
+    from tickets t
+    left join (select customer_sale_id, customer_sale_date, entity_number, num_ray, num_sray,
+                      sum(ca_ttc) as ca_ttc
+               from staging group by all) a
+         on a.customer_sale_id = t.customer_sale_id
+        and a.customer_sale_date = t.customer_sale_date
+    group by all
+),
+report as (
+    select 'vente_tickets_step{suffix}' as table_name, count(*) as n, sum(ca_ttc) as ca_ttc
+    from staging
+    union all
+    select 'vente_fait_mag_typevte{suffix}', count(*), sum(ca_ttc) from store_rows
+    union all
+    select 'vente_fait_rayon_typevte{suffix}', count(*), sum(ca_ttc) from department_rows
+    union all
+    select 'vente_fait_sous_rayon_typevte{suffix}', count(*), sum(ca_ttc) from subdepartment_rows
+)

@@ -1,0 +1,13 @@
+-- Rows and revenue of the tables the refresh publishes when it ends on the last closed month.
+-- set st_article_join = join
+-- set st_end = cast(date_trunc('month', current_date) as date) - 1
+-- set st_article_filter = and h.num_typart <> 9
+-- set cl_by =
+-- set cl_group =
+-- set department_tickets = tickets
+-- set department_key = a.num_ray
+-- set department_on =
+-- set suffix = _mois_clos
+with {include:sale_type_staging},
+{include:refresh_report}
+select table_name, n as "rows", cast(ca_ttc as decimal(38,2)) as ca_ttc from report

@@ -1,0 +1,15 @@
+-- Rows and revenue of the staging table and the three sale-type marts the refresh publishes.
+-- A mart has one row per (month, store, levels) met by a classified ticket's totals, plus one
+-- with a null store per month of tickets without id or date; its revenue sums the totals met.
+-- set st_article_join = join
+-- set st_end = current_date
+-- set st_article_filter = and h.num_typart <> 9
+-- set cl_by =
+-- set cl_group =
+-- set department_tickets = tickets
+-- set department_key = a.num_ray
+-- set department_on =
+-- set suffix =
+with {include:sale_type_staging},
+{include:refresh_report}
+select table_name, n as "rows", cast(ca_ttc as decimal(38,2)) as ca_ttc from report

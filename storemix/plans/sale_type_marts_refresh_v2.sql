@@ -1,0 +1,14 @@
+-- Rows and revenue of the tables the refresh publishes on the wider scope, where the
+-- department mart decides the sale type inside each ticket and department.
+-- set st_article_join = left join
+-- set st_end = current_date
+-- set st_article_filter =
+-- set cl_by = num_ray,
+-- set cl_group = , num_ray
+-- set department_tickets = classified
+-- set department_key = t.num_ray
+-- set department_on = and a.num_ray = t.num_ray
+-- set suffix = _v2
+with {include:sale_type_staging},
+{include:refresh_report}
+select table_name, n as "rows", cast(ca_ttc as decimal(38,2)) as ca_ttc from report

@@ -35,6 +35,9 @@ JOBS = {
     "classify_tickets": sale_types.classify_tickets,
     "classify_ticket_departments": sale_types.classify_ticket_departments,
     "service_penetration": sale_types.service_penetration,
+    "sale_type_marts_refresh": sale_types.sale_type_marts_refresh,
+    "sale_type_marts_refresh_v2": sale_types.sale_type_marts_refresh_v2,
+    "sale_type_marts_closed_months": sale_types.sale_type_marts_closed_months,
     "ticket_totals": sale_types.ticket_totals,
     "department_ticket_totals": sale_types.department_ticket_totals,
     "store_sale_type_mart": sale_types.store_sale_type_mart,
@@ -71,7 +74,8 @@ JOBS = {
 ODD = ["product_hierarchy", "eligible_ticket_lines", "attach_discounts", "ticket_lines_load",
        "quarter_hour_store_kpis", "regroup_tickets", "classify_ticket_departments",
        "store_sale_type_mart", "department_sale_type_mart", "department_local_sale_type_mart",
-       "subdepartment_sale_type_mart", "service_penetration", "basket_items_with_discounts",
+       "subdepartment_sale_type_mart", "service_penetration", "sale_type_marts_refresh_v2",
+       "basket_items_with_discounts",
        "item_pairs", "store_association_rates", "type_association_spread",
        "subdepartment_association_spread", "monthly_type_associations",
        "footfall_feed_typing", "daily_conversion", "monthly_conversion_mart"]
