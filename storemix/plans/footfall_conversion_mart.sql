@@ -1,0 +1,3 @@
+-- The published conversion table: month x store sums of the sixteen daily conversion measures.
+with {include:conversion}
+{include:monthly_conversion}

@@ -1,18 +1,3 @@
 -- Month x store sums of the sixteen daily conversion measures.
 with {include:conversion}
-select cast(date_trunc('month', l.dat_vte) as date) as mois, l.num_mag,
-       sum(nb_pascai_transf) as nb_pascai_transf, sum(nb_pascai_transf_up) as nb_pascai_transf_up,
-       sum(nb_visiteurs) as nb_visiteurs, sum(nb_visiteurs_up) as nb_visiteurs_up,
-       sum(nb_pascai_transf_corr) as nb_pascai_transf_corr,
-       sum(nb_pascai_transf_corr_up) as nb_pascai_transf_corr_up,
-       sum(nb_visiteurs_corr) as nb_visiteurs_corr, sum(nb_visiteurs_corr_up) as nb_visiteurs_corr_up,
-       sum(nb_pascai_transf_n_1) as nb_pascai_transf_n_1,
-       sum(nb_pascai_transf_n_1_up) as nb_pascai_transf_n_1_up,
-       sum(nb_visiteurs_n_1) as nb_visiteurs_n_1, sum(nb_visiteurs_n_1_up) as nb_visiteurs_n_1_up,
-       sum(nb_pascai_transf_n_1_corr) as nb_pascai_transf_n_1_corr,
-       sum(nb_pascai_transf_n_1_corr_up) as nb_pascai_transf_n_1_corr_up,
-       sum(nb_visiteurs_n_1_corr) as nb_visiteurs_n_1_corr,
-       sum(nb_visiteurs_n_1_corr_up) as nb_visiteurs_n_1_corr_up
-from lfl l, period p
-where l.dat_vte between p.d_start and p.d_end
-group by all
+{include:monthly_conversion}
