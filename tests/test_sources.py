@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storemix.session import last_closed_day
-from storemix.sources.sinks import publish_table, read_published
+from storemix.sources.sinks import cut_lineage, publish_table, read_published
 from storemix.sources.tables import (
     SchemaMismatch,
     load_ticket_lines,
@@ -63,3 +63,13 @@ def test_publish_replaces_previous_content(spark):
 def test_publish_rejects_a_path_as_name(spark):
     with pytest.raises(ValueError):
         publish_table(spark.createDataFrame([(1,)], "x int"), "../elsewhere")
+
+
+def test_cut_lineage_keeps_every_row_and_drops_the_source_plan(spark):
+    lines = spark.read.parquet(f"{data_dir('odd')}/ticket_lines.parquet")
+    cut = cut_lineage(lines)
+    assert sorted(map(tuple, cut.collect()), key=repr) == sorted(map(tuple, lines.collect()),
+                                                                  key=repr)
+    assert cut.schema == lines.schema
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert "ticket_lines.parquet" not in plan
