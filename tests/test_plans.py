@@ -150,3 +150,59 @@ def test_a_ticket_with_a_third_of_all_lines_is_shuffled_as_one_row_per_article(s
     assert mart[0]["ca_ttc"] == Decimal("3000.00") + Decimal("12000.00")
     assert mart[0]["nb_articles"] == 4 + 2000 * 3
     assert mart[0]["nb_tic_sans_acte"] == 2001
+
+
+def _with_conf(spark, settings):
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return old
+
+
+def _restore(spark, old):
+    for k, v in old.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_salted_joins_equal_plain_joins_and_spread_rows_that_cannot_match(spark):
+    from storemix.operators.joins import left_join_present
+
+    left_rows = ([(None, i) for i in range(3000)]             # a third with no key
+                 + [(k % 1500, 10_000 + k) for k in range(3000)]  # every key twice
+                 + [(None, 1), (7, 10_007)] * 3)              # repeated rows
+    left = spark.createDataFrame(left_rows, "k bigint, v bigint").repartition(8)
+    right = spark.createDataFrame([(k, k * 2) for k in range(0, 3000, 2)], "rk bigint, w bigint")
+    cond = F.col("k") == F.col("rk")
+    old = _with_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                             "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    try:
+        for how in ("left", "left_anti"):
+            salted = left_join_present(left, right, cond, ["k"], how=how)
+            plain = left.join(right, cond, how)
+            assert sorted(map(tuple, salted.collect()), key=repr) == \
+                sorted(map(tuple, plain.collect()), key=repr)
+        sizes = [r["n"] for r in left_join_present(left, right, cond, ["k"])
+                 .groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n"))
+                 .collect()]
+        assert max(sizes) <= 2 * sum(sizes) / len(sizes)
+    finally:
+        _restore(spark, old)
+
+
+def test_dimension_is_broadcast_only_under_its_row_limit(spark):
+    from storemix.operators.joins import bounded_broadcast
+
+    facts = spark.range(1000).select((F.col("id") % 50).alias("k"), "id")
+    dim = spark.range(50).select(F.col("id").alias("k"), (F.col("id") * 3).alias("label"))
+    old = _with_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    try:
+        small = facts.join(bounded_broadcast(dim, max_rows=50), "k")
+        large = facts.join(bounded_broadcast(dim, max_rows=49), "k")
+        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
+        assert small.count() == large.count() == 1000
+    finally:
+        _restore(spark, old)
