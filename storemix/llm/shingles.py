@@ -188,6 +188,21 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(similar, "a long, b long")
 
 
+def sparse_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) that connect the same documents as all similar ones of ``pairs``.
+
+    Each document is compared with its first partner, then only with partners
+    to which it is not yet connected.
+    """
+    links = staged(verified(pairs.groupBy("b").agg(F.min("a").alias("a")), sets), "links")
+    known = connected_components(links)
+    rest = pairs
+    for side in ("a", "b"):
+        place = known.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
+        rest = rest.join(place, side, "left").withColumn(f"in_{side}", F.coalesce(f"in_{side}", side))
+    return staged(links.union(verified(rest.where("in_a != in_b"), sets)), "links")
+
+
 def bucket_links(buckets: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     """``links`` with further ones, so that similar documents of a bucket are connected.
 
@@ -195,18 +210,20 @@ def bucket_links(buckets: DataFrame, sets: DataFrame, links: DataFrame) -> DataF
     with one of its own, another one in every bucket; buckets within one
     component are done.  Whatever is left after the rounds is compared in full.
     """
+    buckets = staged(buckets, "buckets")
     for turn in range(PIVOT_ROUNDS + 1):
         known = connected_components(links)
         placed = buckets.join(known, F.col("doc") == F.col("node"), "left").select(
             "bucket", "doc", "n", F.coalesce("component", "doc").alias("component"))
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")
                                              ).where("low < high").select("bucket")
-        buckets = staged(placed.join(split, "bucket").drop("component"), "buckets")
-        current = placed.join(split, "bucket")
-        if buckets.isEmpty():
+        current = staged(placed.join(split, "bucket"), "buckets")
+        if current.isEmpty():
             return links
+        buckets = current.drop("component")
         if turn < PIVOT_ROUNDS:
-            mask = F.xxhash64("bucket", F.lit(turn))
+            # First the smallest id, so that a group meets in one document; then one that differs by bucket.
+            mask = F.xxhash64("bucket", F.lit(turn)) if turn else F.lit(0).cast("long")
             pivots = current.groupBy("bucket").agg(F.min(F.col("doc").bitwiseXOR(mask)).alias("least")).select(
                 "bucket", F.col("least").bitwiseXOR(mask).alias("doc"))
             others = pivots.join(current, ["bucket", "doc"])
@@ -216,7 +233,7 @@ def bucket_links(buckets: DataFrame, sets: DataFrame, links: DataFrame) -> DataF
                                F.col("component").alias("apart"))
         pairs = (current.join(others, "bucket").where("component != apart").where(_similar_sizes("n", "m"))
                  .select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct())
-        links = staged(links.union(verified(pairs, sets)), "links")
+        links = staged(links.union(sparse_links(pairs, sets)), "links")
     return links
 
 
@@ -224,18 +241,23 @@ def link_documents(docs: DataFrame) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id), one per row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the own one
-    included.  Texts without words link with nothing.  Rows that share an id
-    count as one document holding each of their texts.  Rows without an id get
-    the component of an equal text that has one, else null.
+    included.  Texts without words link with nothing.  Rows that share an id are
+    each placed by their own text.  Rows without an id get the component of an
+    equal text that has one, else null.
     """
     profiles = staged(shingle_profiles(docs), "profiles")
     classes = (profiles.where("n > 0 and doc_id is not null").groupBy("d1", "d2")
                .agg(F.min("doc_id").alias("doc")))
     classes = staged(classes, "classes")
 
-    single = profiles.join(classes.select("d1", "d2", F.col("doc").alias("doc_id")), ["d1", "d2", "doc_id"])
-    tokens = single.where("n > 1").select(F.col("doc_id").alias("doc"), "n", F.explode("prefix").alias("token"))
-    shared = staged(with_frequency(tokens), "shared")
+    # Few documents are copies; with their number known, Spark can leave them out without moving the rest.
+    copies = staged(profiles.select("d1", "d2", "doc_id").join(classes, ["d1", "d2"]).where("doc_id != doc")
+                    .select("d1", "d2", "doc_id").distinct(), "copies")
+    single = profiles.where("n > 1 and doc_id is not null").join(
+        copies, ["d1", "d2", "doc_id"], "left_anti")
+    tokens = single.select(F.col("doc_id").alias("doc"), F.explode("prefix").alias("token"))
+    sizes = single.select(F.col("doc_id").alias("doc"), "n")
+    shared = staged(with_frequency(tokens).join(sizes, "doc"), "shared")
     frequent = shared.where(F.col("df") >= FREQUENT).groupBy("doc", "n").agg(F.count("*").alias("f"))
     frequent = staged(frequent, "frequent")
     rare = (shared.where(F.col("df") < FREQUENT).join(frequent.drop("n"), "doc", "left")
@@ -246,13 +268,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     # Documents that could reach that number with frequent tokens alone.
     full = frequent.where(F.expr(f"f >= greatest(1, (({SHARE} * n + {WHOLE - 1}) div {WHOLE} + 19) div 20)"))
-    wanted = pairs.select("a").union(pairs.select("b")).union(full.select("doc")).distinct()
+    wanted = staged(pairs.select("a").union(pairs.select("b")).union(full.select("doc")).distinct(), "wanted")
     schema = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("tokens", pa.list_(pa.int64()))])
     texts = docs.join(wanted, F.col("doc_id") == F.col("a")).select(F.col("doc_id").cast("long"), "text")
     sets = staged(_map_rows(texts, lambda doc, text: [(doc, len(s := shingle_set(text)), s)],
                             "doc long, n long, tokens array<long>", schema), "sets")
 
-    links = staged(verified(pairs, sets), "links")
+    links = sparse_links(pairs, sets)
     buckets = frequent_buckets(sets.join(full.select("doc"), "doc", "left_semi"))
     components = connected_components(bucket_links(buckets, sets, links))
     placed = classes.join(components, F.col("doc") == F.col("node"), "left").select(
