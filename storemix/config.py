@@ -63,6 +63,8 @@ CONVERSION_BAND = (0.3, 0.7)
 
 MART_START = dt.date(2022, 1, 1)
 CONVERSION_START = dt.date(2023, 1, 1)
+#: Stores run by franchisees.
+FRANCHISED_STORES = (290, 292, 293, 294, 295, 296, 297, 298, 380)
 ATTRACTIVENESS_START = dt.date(2023, 1, 1)
 ASSOCIATION_YEAR = 2024
 

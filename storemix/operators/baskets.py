@@ -113,15 +113,15 @@ def frequent_items(support: DataFrame, q: float, group: Sequence[str] = ()) -> D
 
 def frequent_items_approx(support: DataFrame, q: float, group: Sequence[str] = (),
                           rank_error: float = 0.01) -> DataFrame:
-    """As :func:`frequent_items` with an approximate percentile per group.
+    """As :func:`frequent_items` for very many items per group.
 
-    ``percentile_approx`` keeps a bounded quantile sketch per group instead
-    of every value; its accuracy is set so the threshold's rank lies within
-    ``rank_error`` of the group size from the exact rank.
+    Items are first counted per group and support value, so the percentile
+    reads each value once however many items have it.  The threshold's rank is
+    exact, which keeps it within any ``rank_error``.
     """
-    accuracy = max(100, int(round(10.0 / rank_error)))
-    thresholds = (support.groupBy(*group)
-                  .agg(F.percentile_approx("nb_tickets_p", q, accuracy).cast("double")
+    counted = support.groupBy(*group, "nb_tickets_p").agg(F.count(F.lit(1)).alias("items"))
+    thresholds = (counted.groupBy(*group)
+                  .agg(F.percentile(F.col("nb_tickets_p").cast("double"), F.lit(q), F.col("items"))
                        .alias("threshold")))
     return _with_thresholds(support, thresholds, group)
 
@@ -169,9 +169,16 @@ def pair_counts(items: DataFrame, antecedent: Sequence[str] = TYPE_GRAIN,
             + [F.col(f"b_{c}").alias(out_name(c, "associe")) for c in consequent])
     key_names = [*extra, *[out_name(c, "principal") for c in antecedent],
                  *[out_name(c, "associe") for c in consequent]]
+    revenue = (F.col("a_n") * F.col("b_ca_ttc"), F.col("a_n") * F.col("b_marge"))
+    if set(TYPE_GRAIN) <= set(antecedent) and set(TYPE_GRAIN) <= set(consequent):
+        # A ticket holds each type once, so every row is a pair of its own.
+        return pairs.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("nb_combinaisons"),
+            F.sum(revenue[0]).cast("decimal(28,2)").alias("ca_ttc_associe"),
+            F.sum(revenue[1]).cast("decimal(28,2)").alias("marge_associe"))
     per_ticket = (pairs.groupBy(F.col("a_ticket"), *keys)
-                  .agg(F.sum(F.col("a_n") * F.col("b_ca_ttc")).alias("ca_ttc_associe"),
-                       F.sum(F.col("a_n") * F.col("b_marge")).alias("marge_associe")))
+                  .agg(F.sum(revenue[0]).alias("ca_ttc_associe"),
+                       F.sum(revenue[1]).alias("marge_associe")))
     return (per_ticket.groupBy(*key_names)
             .agg(F.count(F.lit(1)).alias("nb_combinaisons"),
                  F.sum("ca_ttc_associe").cast("decimal(28,2)").alias("ca_ttc_associe"),

@@ -27,6 +27,7 @@ from storemix.config import (
 )
 from storemix.functions import month_start, signed_count
 from storemix.operators.joins import left_join_present
+from storemix.operators.tickets import MONEY
 from storemix.sources.tables import date_between
 
 AMOUNT = "customer_sale_line_amount_vat_included"
@@ -114,23 +115,27 @@ def lifecycle_segments(segments: DataFrame, members: DataFrame, start: dt.date)
 def segment_tickets(lines: DataFrame, professional: DataFrame, lifecycle: DataFrame) -> DataFrame:
     """One row per ticket, store, date and customer with that month's segments.
 
-    Lines join every snapshot of their customer dated the first day of the
-    sale month, before summing, so two matching snapshots double the
-    revenue.  Each segment attribute is its own maximum.
+    Every snapshot of the customer dated the first day of the sale month
+    counts, so two matching snapshots double the revenue.  Snapshots are
+    reduced to one row per customer and month with their number first, so a
+    sale line joins at most one row of each table.  Each segment attribute is
+    its own maximum.
     """
     l = lines.withColumn("_month", month_start(F.col("customer_sale_date")))
-    p = professional.select(F.col("num_cli").alias("_p_client"),
-                            F.col("date_histo").alias("_p_month"), "typ_pro", "typ_cli")
-    s = lifecycle.select(F.col("client_id").alias("_s_client"),
-                         F.col("date_histo").alias("_s_month"), "top_nouveau")
+    p = (professional.groupBy(F.col("num_cli").alias("_p_client"), F.col("date_histo").alias("_p_month"))
+         .agg(F.max("typ_pro").alias("typ_pro"), F.max("typ_cli").alias("typ_cli"),
+              F.count(F.lit(1)).alias("_p_rows")))
+    s = (lifecycle.groupBy(F.col("client_id").alias("_s_client"), F.col("date_histo").alias("_s_month"))
+         .agg(F.max("top_nouveau").alias("top_nouveau"), F.count(F.lit(1)).alias("_s_rows")))
     with_p = left_join_present(l, p, (F.col("client_id") == F.col("_p_client"))
                                & (F.col("_month") == F.col("_p_month")), ["client_id", "_month"])
     with_s = left_join_present(with_p, s, (F.col("client_id") == F.col("_s_client"))
                                & (F.col("_month") == F.col("_s_month")), ["client_id", "_month"])
+    repeats = (F.coalesce("_p_rows", F.lit(1)) * F.coalesce("_s_rows", F.lit(1))).cast("decimal(10,0)")
     return (with_s.groupBy("entity_number", "customer_sale_date", "customer_sale_id", "client_id")
             .agg(F.max("typ_pro").alias("typ_pro"), F.max("typ_cli").alias("typ_cli"),
                  F.max("top_nouveau").alias("top_nouveau"),
-                 F.sum(AMOUNT).alias("ca_ttc"),
+                 F.sum(F.col(AMOUNT) * repeats).cast(MONEY).alias("ca_ttc"),
                  F.count_distinct(DEPARTMENT).alias("nb_rayons"))
             .select("entity_number", "customer_sale_date", "customer_sale_id", "client_id",
                     "typ_pro", "typ_cli", "top_nouveau", "ca_ttc",

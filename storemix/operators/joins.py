@@ -1,11 +1,4 @@
-"""Join helpers: size-checked broadcasts and null-key bypasses.
-
-Dimension tables (the product hierarchy, for instance) grow with the
-catalogue, not with sales, but Spark's planner estimates a joined or
-aggregated dimension by multiplying its inputs' sizes and may then prefer to
-broadcast the fact side.  :func:`bounded_broadcast` counts the dimension and
-broadcasts it only when it holds at most a given number of rows; above that
-the join is left to a shuffled sort-merge join.
+"""Join helpers: null-key bypasses.
 
 Joins whose left side has many rows that can never match: most till lines
 have no order number, many are anonymous, and so on.  Under plain equality
@@ -23,26 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(dimension: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``dimension`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows.  A small dimension is also
-    persisted, so the broadcast and later jobs of the session reuse it
-    instead of recomputing it; a larger one is returned unchanged and joins
-    by shuffle.
-    """
-    if dimension.limit(max_rows + 1).count() > max_rows:
-        return dimension
-    return F.broadcast(dimension.persist(StorageLevel.MEMORY_AND_DISK))
-
 
 def _all_present(cols: Sequence[str]) -> Column:
     cond = F.lit(True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storemix.config import SERVICE_ARTICLE_KIND, LineScope
 from storemix.functions import signed_count, ticket_id
-from storemix.operators.joins import bounded_broadcast
+from storemix.sources.sinks import staged
 from storemix.sources.tables import date_between
 
 LINE_COLUMNS = ("dat_vte", "num_ett", "num_rgrpcli", "num_tic", "heu_tic", "num_cai",
@@ -32,9 +32,8 @@ def eligible_lines(lines: DataFrame, hierarchy: DataFrame, scope: LineScope,
     in a tested column fails the test.  ``carry`` lists extra ``hierarchy``
     columns (labels, for instance) to attach as well.
 
-    The hierarchy is broadcast when its row count is within
-    :data:`storemix.operators.joins.DEFAULT_BROADCAST_ROWS`, so the till lines
-    are never shuffled just to attach it; a larger catalogue joins by shuffle.
+    The hierarchy is written once and read back, so Spark knows its size and
+    joins it without moving the till lines as long as it is small.
     """
     cond = (F.col("num_bu") == 1) & (F.col("num_typett") == 1)
     cond = cond & date_between("dat_vte", scope.start, scope.end)
@@ -49,7 +48,7 @@ def eligible_lines(lines: DataFrame, hierarchy: DataFrame, scope: LineScope,
         if scope.excluded_department is not None:
             h = h.where(F.col("num_ray") != scope.excluded_department)
     how = "inner" if scope.article_filter else "left"
-    return (scoped.join(bounded_broadcast(h), "num_art", how)
+    return (scoped.join(staged(h, "hierarchy"), "num_art", how)
             .select(*LINE_COLUMNS, *HIERARCHY_NUMBERS, *carry))
 
 

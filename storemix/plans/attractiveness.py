@@ -22,7 +22,7 @@ from storemix.session import last_closed_day
 from storemix.sources.sinks import publish_table
 from storemix.sources.tables import read_table
 
-ATTRACTIVENESS_TABLE = "concept_attractivite"
+ATTRACTIVENESS_TABLE = "store_attractiveness"
 
 
 @dataclass(frozen=True)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemix.config import CONVERSION_START
+from storemix.config import CONVERSION_START, FRANCHISED_STORES
 from storemix.operators import conversion as ops
 from storemix.session import last_closed_day, run_date
 from storemix.sources.sinks import publish_table
 from storemix.sources.tables import read_table, scan_closed_months as scan_closed
 
-CONVERSION_TABLE = "concept_transfo"
+CONVERSION_TABLE = "store_conversion"
 
 
 def _period(spark: SparkSession) -> tuple[dt.date, dt.date, dt.date]:
@@ -92,11 +93,19 @@ def like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.like_for_like(_daily(spark, data_dir))
 
 
-def conversion_mart(spark: SparkSession, data_dir: str, may_shift: bool = False) -> DataFrame:
-    """The monthly conversion mart, computed but not published."""
+def conversion_mart(spark: SparkSession, data_dir: str, may_shift: bool = False,
+                    excluded_stores: Sequence[int] = ()) -> DataFrame:
+    """The monthly conversion mart, computed but not published.
+
+    No measure of one store depends on another, so ``excluded_stores`` leave
+    at the daily rows.  A null store is no listed store and stays.
+    """
     start, end, _ = _period(spark)
-    return ops.monthly_conversion_mart(ops.like_for_like(_daily(spark, data_dir, may_shift)),
-                                       start, end)
+    daily = _daily(spark, data_dir, may_shift)
+    if excluded_stores:
+        listed = F.col("num_mag").isin(list(excluded_stores))
+        daily = daily.where(~F.coalesce(listed, F.lit(False)))
+    return ops.monthly_conversion_mart(ops.like_for_like(daily), start, end)
 
 
 def monthly_conversion_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +113,18 @@ def monthly_conversion_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(conversion_mart(spark, data_dir), CONVERSION_TABLE)
 
 
+def conversion_mart_may_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the conversion table with 1 May comparable days moved a week back."""
+    return publish_table(conversion_mart(spark, data_dir, may_shift=True),
+                         CONVERSION_TABLE + "_may_shift")
+
+
+def conversion_mart_without_franchised_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the conversion table of the company's own stores."""
+    return publish_table(conversion_mart(spark, data_dir, excluded_stores=FRANCHISED_STORES),
+                         CONVERSION_TABLE + "_own_stores")
+
+
 def footfall_conversion_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh of the published conversion table (checkouts, visitors, both
     years, raw, screened and like-for-like)."""

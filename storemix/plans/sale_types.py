@@ -180,13 +180,13 @@ def subdepartment_sale_type_mart(spark: SparkSession, data_dir: str) -> DataFram
 
 # Refreshes -------------------------------------------------------------------
 
-MART_TABLES = ("vente_fait_mag_typevte", "vente_fait_rayon_typevte",
-               "vente_fait_sous_rayon_typevte")
+MART_TABLES = ("store_sale_types", "department_sale_types",
+               "subdepartment_sale_types")
 
 
 def _refresh(spark: SparkSession, data_dir: str, scope: LineScope, suffix: str,
              local_departments: bool) -> DataFrame:
-    staging_name = "vente_tickets_step" + suffix
+    staging_name = "ticket_staging" + suffix
     staged = build_staging(spark, data_dir, scope, staging_name)
     # The three marts share one set of ticket-article rows, partitioned by ticket.
     shared = st.partition_by_ticket(st.ticket_article_rows(staged)).persist(

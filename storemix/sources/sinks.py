@@ -2,17 +2,19 @@
 
 A published table is a Parquet dataset under the library's own folder in
 the shared work directory (see :func:`storemix.session.table_path`).
-Publishing fully replaces the previous content, so a refresh can be re-run
-after a failure and gives the same table as a single run.  The overwrite is
-not atomic for readers that scan the table while it is being replaced;
-schedule readers after the refresh.
+Publishing fully replaces the previous content: each run writes a folder of
+its own, and readers take the newest complete one.  A failed run leaves the
+table as it was, and a DataFrame read earlier keeps its rows.  Folders of
+earlier runs stay until the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from storemix.session import table_path, work_dir
 
@@ -25,17 +27,39 @@ def publish_table(df: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     out in one folder per value, for readers that filter on those columns.
     """
     spark = df.sparkSession
+    path, run = table_path(spark, name), f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(f"{path}/rows/{run}")
+    # The types, also of partition columns, which folder names alone do not tell.  Written last,
+    # they mark the run as complete.
+    df.sparkSession.createDataFrame([], df.schema).write.parquet(f"{path}/schemas/{run}")
+    return _read_run(spark, path, run)
+
+
+def _read_run(spark: SparkSession, path: str, run: str) -> DataFrame:
+    schema = spark.read.parquet(f"{path}/schemas/{run}").schema
+    return spark.read.schema(schema).parquet(f"{path}/rows/{run}").select(*schema.names)
+
+
+def read_published(spark: SparkSession, name: str) -> DataFrame:
+    """Read the newest complete run of a table written by :func:`publish_table`."""
     path = table_path(spark, name)
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return spark.read.parquet(path).select(*df.columns)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/schemas/*/_SUCCESS")
+    done = folder.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(folder)
+    if not done:
+        raise FileNotFoundError(f"table {name} has not been published")
+    return _read_run(spark, path, max(s.getPath().getParent().getName() for s in done))
+
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder on the cluster's shared storage and read back.
 
-def read_published(spark, name: str) -> DataFrame:
-    """Read a table written by :func:`publish_table`."""
-    return spark.read.parquet(table_path(spark, name))
+    Several branches can then read the rows without computing them again,
+    Spark knows their size when it plans a join, and a lost executor costs a
+    re-read, not a recomputation.  Each call writes a folder of its own.
+    """
+    path = f"{work_dir(df.sparkSession)}/staging/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

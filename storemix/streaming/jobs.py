@@ -44,8 +44,9 @@ def stream_location(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def _home(spark: SparkSession, job: str, source: str) -> str:
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+def _home(spark: SparkSession, job: str, source: str, params: object = "") -> str:
+    """Folder of a job's progress; each source and each set of parameters has its own."""
+    key = hashlib.sha1(f"{source}\n{params!r}".encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/streams/{job}_{key}"
 
 
@@ -112,7 +113,7 @@ def quarter_hour_kpis_stream(spark: SparkSession, source: str, articles: DataFra
         signed = batch.withColumn("cpt_tic", signed_count("ca_ttc"))
         return intraday.quarter_hour_kpis(signed, params.minutes)
 
-    return _run(spark, tickets, _home(spark, KPI_TABLE, source), finish)
+    return _run(spark, tickets, _home(spark, KPI_TABLE, source, params), finish)
 
 
 def footfall_stream_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,19 +190,3 @@ def test_salted_joins_equal_plain_joins_and_spread_rows_that_cannot_match(spark)
         assert max(sizes) <= 2 * sum(sizes) / len(sizes)
     finally:
         _restore(spark, old)
-
-
-def test_dimension_is_broadcast_only_under_its_row_limit(spark):
-    from storemix.operators.joins import bounded_broadcast
-
-    facts = spark.range(1000).select((F.col("id") % 50).alias("k"), "id")
-    dim = spark.range(50).select(F.col("id").alias("k"), (F.col("id") * 3).alias("label"))
-    old = _with_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    try:
-        small = facts.join(bounded_broadcast(dim, max_rows=50), "k")
-        large = facts.join(bounded_broadcast(dim, max_rows=49), "k")
-        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
-        assert small.count() == large.count() == 1000
-    finally:
-        _restore(spark, old)

@@ -60,6 +60,23 @@ def test_publish_replaces_previous_content(spark):
     assert read_published(spark, "publish_probe").count() == 2
 
 
+def test_publish_keeps_types_of_partition_columns(spark):
+    rows = spark.createDataFrame([("007", 1, 2)], "code string, big bigint, x int")
+    back = publish_table(rows, "partition_probe", partition_by=["code", "big"])
+    again = read_published(spark, "partition_probe")
+    assert back.schema == again.schema == rows.schema and again.collect() == rows.collect()
+
+
+def test_failed_publish_leaves_the_old_table(spark):
+    good = spark.createDataFrame([(1,)], "x int")
+    before = publish_table(good, "failure_probe")
+    with pytest.raises(Exception):
+        publish_table(good.select(F.raise_error(F.lit("stop")).cast("int").alias("x")), "failure_probe")
+    assert [r.x for r in read_published(spark, "failure_probe").collect()] == [1]
+    publish_table(spark.createDataFrame([(2,)], "x int"), "failure_probe")
+    assert [r.x for r in before.collect()] == [1]
+
+
 def test_publish_rejects_a_path_as_name(spark):
     with pytest.raises(ValueError):
         publish_table(spark.createDataFrame([(1,)], "x int"), "../elsewhere")

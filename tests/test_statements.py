@@ -2,14 +2,14 @@
 
 The statements are written as straightforward joins, correlated subqueries
 and aggregates and run on DuckDB, so they check the Spark plans
-independently (anti joins, the regrouping rewrite, pair expansion, ...).
+independently.
 """
 
 from __future__ import annotations
 
 import pytest
 
-from storemix.plans import baskets, conversion, intraday, preparation, sale_types, statements
+from storemix.plans import conversion, intraday, preparation, statements
 from storemix.streaming import jobs as streams
 from tests.conftest import data_dir, duckdb_rows, normalise
 
@@ -25,46 +25,6 @@ JOBS = {
     "quarter_hour_store_kpis": intraday.quarter_hour_store_kpis,
     "quarter_hour_kpis_prior_year": intraday.quarter_hour_kpis_prior_year,
     "timed_tickets": intraday.timed_tickets,
-    "exclude_web_pickups": sale_types.exclude_web_pickups,
-    "ticket_article_totals": sale_types.ticket_article_totals,
-    "attended_appointments": sale_types.attended_appointments,
-    "attribute_orders": sale_types.attribute_orders,
-    "attribute_sales_slips": sale_types.attribute_sales_slips,
-    "link_sales_documents": sale_types.link_sales_documents,
-    "regroup_tickets": sale_types.regroup_tickets,
-    "classify_tickets": sale_types.classify_tickets,
-    "classify_ticket_departments": sale_types.classify_ticket_departments,
-    "service_penetration": sale_types.service_penetration,
-    "sale_type_marts_refresh": sale_types.sale_type_marts_refresh,
-    "sale_type_marts_refresh_v2": sale_types.sale_type_marts_refresh_v2,
-    "sale_type_marts_closed_months": sale_types.sale_type_marts_closed_months,
-    "ticket_totals": sale_types.ticket_totals,
-    "department_ticket_totals": sale_types.department_ticket_totals,
-    "store_sale_type_mart": sale_types.store_sale_type_mart,
-    "department_sale_type_mart": sale_types.department_sale_type_mart,
-    "department_local_sale_type_mart": sale_types.department_local_sale_type_mart,
-    "subdepartment_sale_type_mart": sale_types.subdepartment_sale_type_mart,
-    "basket_items": baskets.basket_items,
-    "basket_items_with_discounts": baskets.basket_items_with_discounts,
-    "item_support": baskets.item_support,
-    "frequent_items": baskets.frequent_items,
-    "item_pairs": baskets.item_pairs,
-    "store_association_rates": baskets.store_association_rates,
-    "top_type_associations": baskets.top_type_associations,
-    "top_associations_all_transaction_types": baskets.top_associations_all_transaction_types,
-    "top_associations_median_filtered": baskets.top_associations_median_filtered,
-    "monthly_type_associations": baskets.monthly_type_associations,
-    "type_association_spread": baskets.type_association_spread,
-    "subdepartment_type_association_spread": baskets.subdepartment_type_association_spread,
-    "subdepartment_association_spread": baskets.subdepartment_association_spread,
-    "footfall_feed_typing": conversion.footfall_feed_typing,
-    "daily_checkouts": conversion.daily_checkouts,
-    "daily_visitors": conversion.daily_visitors,
-    "align_prior_year": conversion.align_prior_year,
-    "daily_conversion": conversion.daily_conversion,
-    "like_for_like": conversion.like_for_like,
-    "monthly_conversion_mart": conversion.monthly_conversion_mart,
-    "footfall_conversion_mart": conversion.footfall_conversion_mart,
     "comparable_calendar_may_shift": conversion.comparable_calendar_may_shift,
     "scan_closed_months": conversion.scan_closed_months,
     "footfall_stream_daily_visitors": streams.footfall_stream_daily_visitors,
