@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,10 @@ WORDS = 5
 SHARE, WHOLE = 4, 5
 #: Tokens in the prefixes of this many documents or more are frequent.
 FREQUENT = 16
-#: Further rounds of comparing buckets with one document each, before their remaining pairs.
-PIVOT_ROUNDS = 3
+#: Rounds of comparing buckets with one document each, before their remaining pairs.
+PIVOT_ROUNDS = 2
+#: Documents of one block when remaining pairs are compared in full.
+BLOCK = 200
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xFF51AFD7ED558CCD], np.uint64)
@@ -54,8 +57,8 @@ def shingle_set(text: str | None) -> np.ndarray:
     if len(words) < WORDS:
         hashes = (hashes * _FACTORS[:len(words)]).sum(keepdims=True) + np.uint64(len(words)) if words else hashes
     else:
-        count = len(words) - WORDS + 1
-        hashes = sum(hashes[k:k + count] * _FACTORS[k] for k in range(WORDS))
+        n = len(words) - WORDS + 1
+        hashes = sum(hashes[k:k + n] * _FACTORS[k] for k in range(WORDS))
     return np.unique(hashes.view(np.int64))
 
 
@@ -203,6 +206,43 @@ def sparse_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return staged(links.union(verified(rest.where("in_a != in_b"), sets)), "links")
 
 
+def _block_links(table: pa.Table) -> pa.Table:
+    """Similar pairs of two blocks' documents that are in different components."""
+    component, block, doc = (table[c].to_numpy() for c in ("component", "own", "doc"))
+    tokens = [t.values.to_numpy() for t in table["tokens"]]
+    size = np.array([len(t) for t in tokens])
+    apart = np.triu(component[:, None] != component[None, :])
+    if table["low"][0].as_py() != table["high"][0].as_py():
+        apart &= block[:, None] != block[None, :]
+    apart &= WHOLE * np.minimum.outer(size, size) >= SHARE * np.maximum.outer(size, size)
+    found = []
+    for i, j in zip(*np.nonzero(apart)):
+        both = len(np.intersect1d(tokens[i], tokens[j], assume_unique=True))
+        if WHOLE * both >= SHARE * (size[i] + size[j] - both):
+            found.append((doc[i], doc[j]))
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def remaining_links(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Similar pairs among documents (bucket, doc, component) of different components.
+
+    Components that meet in buckets form a group.  Its documents are dealt to
+    blocks, and every two blocks are compared in a task of their own, so sets
+    travel once per block instead of once per pair.
+    """
+    least = placed.groupBy("bucket").agg(F.min("component").alias("b"))
+    met = placed.join(least, "bucket").select(F.col("component").alias("a"), "b")
+    groups = connected_components(met).select(F.col("node").alias("component"), F.col("component").alias("group"))
+    members = staged(placed.select("doc", "component").distinct().join(groups, "component"), "members")
+    blocks = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
+    dealt = (members.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+    return (dealt.join(sets.select("doc", "tokens"), "doc").select("group", "low", "high", "own", "doc", "component", "tokens")
+            .groupBy("group", "low", "high").applyInArrow(_block_links, "a long, b long"))
+
+
 def bucket_links(buckets: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
     """``links`` with further ones, so that similar documents of a bucket are connected.
 
@@ -211,7 +251,7 @@ def bucket_links(buckets: DataFrame, sets: DataFrame, links: DataFrame) -> DataF
     component are done.  Whatever is left after the rounds is compared in full.
     """
     buckets = staged(buckets, "buckets")
-    for turn in range(PIVOT_ROUNDS + 1):
+    for turn in count():
         known = connected_components(links)
         placed = buckets.join(known, F.col("doc") == F.col("node"), "left").select(
             "bucket", "doc", "n", F.coalesce("component", "doc").alias("component"))
@@ -221,20 +261,18 @@ def bucket_links(buckets: DataFrame, sets: DataFrame, links: DataFrame) -> DataF
         if current.isEmpty():
             return links
         buckets = current.drop("component")
-        if turn < PIVOT_ROUNDS:
-            # First the smallest id, so that a group meets in one document; then one that differs by bucket.
-            mask = F.xxhash64("bucket", F.lit(turn)) if turn else F.lit(0).cast("long")
-            pivots = current.groupBy("bucket").agg(F.min(F.col("doc").bitwiseXOR(mask)).alias("least")).select(
-                "bucket", F.col("least").bitwiseXOR(mask).alias("doc"))
-            others = pivots.join(current, ["bucket", "doc"])
-        else:
-            others = current
+        if turn == PIVOT_ROUNDS:
+            return staged(links.union(remaining_links(current, sets)), "links")
+        # First the smallest id, so that a group meets in one document; then one that differs by bucket.
+        mask = F.xxhash64("bucket", F.lit(turn)) if turn else F.lit(0).cast("long")
+        pivots = current.groupBy("bucket").agg(F.min(F.col("doc").bitwiseXOR(mask)).alias("least")).select(
+            "bucket", F.col("least").bitwiseXOR(mask).alias("doc"))
+        others = pivots.join(current, ["bucket", "doc"])
         others = others.select("bucket", F.col("doc").alias("other"), F.col("n").alias("m"),
                                F.col("component").alias("apart"))
         pairs = (current.join(others, "bucket").where("component != apart").where(_similar_sizes("n", "m"))
                  .select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct())
         links = staged(links.union(sparse_links(pairs, sets)), "links")
-    return links
 
 
 def link_documents(docs: DataFrame) -> DataFrame:

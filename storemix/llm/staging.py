@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemix.session import work_dir
+from storemix.sources.sinks import staged
+
+
+__all__ = ["read_table", "staged", "text_or_empty"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,18 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to a new folder on the cluster's shared storage and read back.
-
-    Several branches can then read the rows without computing them again, and
-    a lost executor costs a re-read, not a recomputation.  Each call writes a
-    folder of its own, so concurrent runs never see each other's rows.
-    """
-    path = f"{work_dir(df.sparkSession)}/staging/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(column: str = "text") -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -51,6 +51,14 @@ def test_components_equal_all_pairs(spark, tmp_path, texts):
     assert sorted(map(tuple, rows)) == expected(texts)
 
 
+def test_candidates_without_a_round_are_compared_in_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(shingles, "PIVOT_ROUNDS", 0)
+    monkeypatch.setattr(shingles, "BLOCK", 20)
+    texts = near_copies(5, 2, 40, 60, 4)
+    rows = shingles.document_components(spark, save_documents(documents(spark, texts), tmp_path)).collect()
+    assert sorted(map(tuple, rows)) == expected(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{k}" for k in range(50))
     docs = documents(spark, [text, text + " end", "other words stand here now", None, None, text],
