@@ -20,16 +20,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = pairs.union(pairs.select("b", "a")) if larger else pairs
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         near = both.where("b > a") if larger else both.union(both.select("a", "a"))
-        return near.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b").distinct()
+        return near.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
 
     pairs = staged(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
-    state = None
-    while True:
-        # Summing hashes tells whether a round changed any link.
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                pairs.select("b", "b").distinct())
-        state = now
-        pairs = staged(stars(stars(pairs, larger=True), larger=False), "links")
+    while _unfinished(pairs):
+        pairs = staged(stars(stars(pairs, larger=True), larger=False).distinct(), "links")
+    return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        pairs.select("b", "b").distinct())
+
+
+def _unfinished(pairs: DataFrame) -> int:
+    """Number of nodes that have two smaller neighbours, or smaller and larger ones."""
+    ends = pairs.selectExpr("a as node", "1 as smaller", "0 as larger").union(pairs.selectExpr("b", "0", "1"))
+    return ends.groupBy("node").agg((F.sum("smaller") + F.max("larger")).alias("sides")).where("sides > 1").count()
