@@ -63,12 +63,12 @@ def item_support(items: DataFrame, by: str | None = None,
                  level: Sequence[str] = TYPE_NUMBERS) -> DataFrame:
     """Distinct tickets, revenue and quantity per item ``level``.
 
-    ``by`` is ``None`` (whole period), ``"month"`` or ``"store"``; the group
-    columns ``mois`` and ``entity_number`` are null when not chosen.  Types
+    ``by`` is ``None`` (whole period), ``"month"``, ``"store"`` or
+    ``"store and month"``; the group columns ``mois`` and ``entity_number`` are null when not chosen.  Types
     without a label still count.
     """
-    mois = month_start(F.col("customer_sale_date")) if by == "month" else F.lit(None).cast("date")
-    store = F.col("entity_number") if by == "store" else F.lit(None).cast("bigint")
+    mois = month_start(F.col("customer_sale_date")) if by and "month" in by else F.lit(None).cast("date")
+    store = F.col("entity_number") if by and "store" in by else F.lit(None).cast("bigint")
     return (items.select(mois.alias("mois"), store.alias("entity_number"), *level,
                          "customer_sale_id", "ca_ttc", "qte")
             .groupBy("mois", "entity_number", *level)
@@ -257,18 +257,21 @@ def monthly_associations(items: DataFrame, k: int = 5, q: float = 0.5) -> DataFr
 
 
 def _store_pairs(items: DataFrame, antecedent: Sequence[str], consequent: Sequence[str],
-                 support_level: Sequence[str], q: float, different: Sequence[str]) -> DataFrame:
+                 support_level: Sequence[str], q: float, different: Sequence[str],
+                 monthly: bool = False) -> DataFrame:
     """Per-store pairs whose antecedent reaches the store's percentile ``q``,
-    with the antecedent's store support and the association rate."""
-    support = frequent_items(item_support(items, by="store", level=support_level), q,
-                             group=("entity_number",))
-    s = support.select("entity_number",
+    with the antecedent's store support and the association rate; with
+    ``monthly``, all of these within each month."""
+    group = ["mois", "entity_number"] if monthly else ["entity_number"]
+    support = frequent_items(item_support(items, by="store and month" if monthly else "store", level=support_level),
+                             q, group=group)
+    s = support.select(*group,
                        *[F.col(c).alias(out_name(c, "principal")) for c in support_level],
                        F.col("nb_tickets_p").alias("nb_tickets_principal"),
                        F.col("ca_ttc").alias("ca_ttc_principal"),
                        F.col("qte").alias("qte_principal"))
-    pairs = pair_counts(items, antecedent, consequent, by=["entity_number"], different=different)
-    joined = pairs.join(s, ["entity_number", *_principal_numbers(support_level)], "inner")
+    pairs = pair_counts(items, antecedent, consequent, by=group, different=different)
+    joined = pairs.join(s, [*group, *_principal_numbers(support_level)], "inner")
     return joined.withColumn(
         "taux_asso", F.try_divide(F.col("nb_combinaisons").cast("double"),
                                   F.col("nb_tickets_principal").cast("double")))
@@ -292,6 +295,23 @@ def store_association_rates(items: DataFrame, q: float = 0.2) -> DataFrame:
                         F.row_number().over(worst).alias("rn_min"))
 
 
+def monthly_store_association_rates(items: DataFrame, q: float = 0.2) -> DataFrame:
+    """Per month, store and type pair: rate and the store's rank from best and worst.
+
+    Support, percentile and pairs are those of one store and month.  Stores are
+    ranked per month and pair of type numbers; ties go to the lower store
+    number, then to the labels in order.
+    """
+    rated = _store_pairs(items, TYPE_GRAIN, TYPE_GRAIN, TYPE_NUMBERS, q, (), monthly=True)
+    pair = [out_name(c, side) for side in ("principal", "associe") for c in TYPE_GRAIN]
+    ties = ["entity_number", *[F.col(c).asc_nulls_last() for c in pair if not c.startswith("num_")]]
+    ranked = Window.partitionBy("mois", *[c for c in pair if c.startswith("num_")])
+    return rated.select("mois", "entity_number", *pair, "nb_combinaisons",
+                        F.col("nb_tickets_principal").alias("nb_tickets_p"), "taux_asso",
+                        F.row_number().over(ranked.orderBy(F.col("taux_asso").desc(), *ties)).alias("rn_max"),
+                        F.row_number().over(ranked.orderBy(F.col("taux_asso").asc(), *ties)).alias("rn_min"))
+
+
 def association_spread(items: DataFrame, antecedent: Sequence[str],
                        consequent: Sequence[str], support_level: Sequence[str],
                        different: Sequence[str] = (), k: int = 10, q: float = 0.2) -> DataFrame:

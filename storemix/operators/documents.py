@@ -86,19 +86,28 @@ def _attribute(docs: DataFrame, attended: DataFrame, keys: list[str], suffix: st
     appointment; after any appointment.
 
     An appointment matches when it is the same customer and department and
-    the document is dated 0 to ``days`` days after it.  The equi-join keys
-    (customer, department) bound the candidates of each document to that
-    customer's appointments in the department.
+    the document is dated 0 to ``days`` days after it.  Time is cut into blocks
+    of ``days`` + 1 days.  A document then matches if the first appointment of
+    its own block is not after it, or if the last one of the block before is
+    recent enough, so it joins at most one row however many appointments the
+    customer has.
     """
-    appt = attended.select(F.col("customer_group_number").alias("_cust"),
-                           F.col("numrayon").alias("_ray"),
-                           F.col("appointment_begin_date").alias("_begin"))
+    day = F.unix_date("appointment_begin_date")
+    block = F.floor(day / (days + 1))
+    later = F.col("_later") == 1
+    appt = (attended.select(F.col("customer_group_number").alias("_cust"), F.col("numrayon").alias("_ray"),
+                            day.alias("_begin"), block.alias("_own"),
+                            F.explode(F.array(F.lit(0), F.lit(1))).alias("_later"))
+            .groupBy("_cust", "_ray", (F.col("_own") + F.col("_later")).alias("_appt_block"))
+            .agg(F.min(F.when(~later, F.col("_begin"))).alias("_first"),
+                 F.max(F.when(later, F.col("_begin"))).alias("_last")))
+    dated = docs.withColumn("_block", F.floor(F.unix_date("dat_trn") / (days + 1)))
     cond = ((F.col("num_rgrpcli") == F.col("_cust")) & (F.col("num_ray") == F.col("_ray"))
-            & (F.col("dat_trn") >= F.col("_begin"))
-            & (F.col("dat_trn") <= F.date_add(F.col("_begin"), days)))
-    joined = left_join_present(docs, appt, cond, ["num_rgrpcli", "num_ray", "dat_trn"])
+            & (F.col("_block") == F.col("_appt_block")))
+    joined = left_join_present(dated, appt, cond, ["num_rgrpcli", "num_ray", "_block"])
     quoted = F.col("cod_offori").isNotNull()
-    matched = F.col("_begin").isNotNull()
+    on = F.unix_date("dat_trn")
+    matched = F.coalesce(F.col("_first") <= on, F.lit(False)) | F.coalesce(F.col("_last") >= on - days, F.lit(False))
     return (joined.groupBy(*keys)
             .agg(any_flag(quoted).alias(f"top_simulation_{suffix}"),
                  any_flag(quoted & matched).alias(f"top_appointement_{suffix}"),
@@ -127,46 +136,47 @@ def attribute_sales_slips(slips: DataFrame, attended: DataFrame,
                         "top_appointement_bve", "top_only_appointement_bve")
 
 
-STAGING_COLUMNS = ("customer_sale_id", "customer_sale_id_origin", "client_id", "num_cde",
-                   "num_bulvte", "num_ligcde", "customer_sale_date", "entity_number", "num_art",
-                   "num_ray", "num_sray", "num_typ", "ca_ttc", "ca_ht", "marge", "qte",
-                   "num_trn", "dat_trn", "dat_rtr", "top_simulation_cmd", "top_appointement_cmd",
-                   "num_bve", "top_simulation_bve", "top_appointement_bve")
-
-
-def link_sales_documents(totals: DataFrame, orders: DataFrame, slips: DataFrame) -> DataFrame:
-    """Attach order and slip attributes to each summed ticket row.
+def link_orders(totals: DataFrame, orders: DataFrame) -> DataFrame:
+    """Attach order attributes to each summed ticket row.
 
     Orders match on store, order number, article, next line number and
-    customer; slips on number, date, store, customer and article.  Both are
-    left joins with plain equality, so a row matching two document rows
+    customer.  A left join with plain equality: a row matching two order rows
     appears twice and unmatched attributes are null.
     """
     o = orders.select("num_trn", "num_cli_cmd", "dat_trn", "dat_rtr", "num_ligtrn", "num_ett_cmd",
                       "num_art_cmd", "top_simulation_cmd", "top_appointement_cmd")
-    order_cond = ((F.col("num_ett_cmd") == F.col("entity_number"))
-                  & (F.col("num_trn") == F.col("num_cde"))
-                  & (F.col("num_art_cmd") == F.col("num_art"))
-                  & ((F.col("num_ligtrn") + 1) == F.col("num_ligcde"))
-                  & (F.col("num_cli_cmd") == F.col("client_id")))
-    with_orders = left_join_present(
-        totals, o, order_cond, ["entity_number", "num_cde", "num_art", "num_ligcde", "client_id"])
+    cond = ((F.col("num_ett_cmd") == F.col("entity_number"))
+            & (F.col("num_trn") == F.col("num_cde"))
+            & (F.col("num_art_cmd") == F.col("num_art"))
+            & ((F.col("num_ligtrn") + 1) == F.col("num_ligcde"))
+            & (F.col("num_cli_cmd") == F.col("client_id")))
+    linked = left_join_present(
+        totals, o, cond, ["entity_number", "num_cde", "num_art", "num_ligcde", "client_id"])
+    return linked.select(*totals.columns, "num_trn", "dat_trn", "dat_rtr", "top_simulation_cmd",
+                         "top_appointement_cmd")
+
+
+def link_slips(rows: DataFrame, slips: DataFrame) -> DataFrame:
+    """Attach sales slip attributes, matched on number, date, store, customer and
+    article, in the way of :func:`link_orders`."""
     b = slips.select("num_bve", "num_cli_bve", "dat_bve", "num_ett_bve", "num_art_bve",
                      "top_simulation_bve", "top_appointement_bve")
-    slip_cond = ((F.col("num_bve") == F.col("num_bulvte"))
-                 & (F.col("dat_bve") == F.col("customer_sale_date"))
-                 & (F.col("num_ett_bve") == F.col("entity_number"))
-                 & (F.col("num_cli_bve") == F.col("client_id"))
-                 & (F.col("num_art_bve") == F.col("num_art")))
+    cond = ((F.col("num_bve") == F.col("num_bulvte"))
+            & (F.col("dat_bve") == F.col("customer_sale_date"))
+            & (F.col("num_ett_bve") == F.col("entity_number"))
+            & (F.col("num_cli_bve") == F.col("client_id"))
+            & (F.col("num_art_bve") == F.col("num_art")))
     linked = left_join_present(
-        with_orders, b, slip_cond,
-        ["num_bulvte", "customer_sale_date", "entity_number", "client_id", "num_art"])
-    return linked.select(*totals.columns, "num_trn", "dat_trn", "dat_rtr", "top_simulation_cmd",
-                         "top_appointement_cmd", "num_bve", "top_simulation_bve",
-                         "top_appointement_bve")
+        rows, b, cond, ["num_bulvte", "customer_sale_date", "entity_number", "client_id", "num_art"])
+    return linked.select(*rows.columns, "num_bve", "top_simulation_bve", "top_appointement_bve")
+
+
+def link_sales_documents(totals: DataFrame, orders: DataFrame, slips: DataFrame) -> DataFrame:
+    """Order and sales slip attributes of each summed ticket row."""
+    return link_slips(link_orders(totals, orders), slips)
 
 
-def regroup_tickets(staged: DataFrame) -> DataFrame:
+def regroup_tickets(staged: DataFrame, ordered: DataFrame | None = None) -> DataFrame:
     """Move purchases made on an order's order or pickup day into the order's ticket.
 
     Anchors are staged rows with an order number and revenue >= 0.  A row
@@ -179,9 +189,10 @@ def regroup_tickets(staged: DataFrame) -> DataFrame:
     Instead of a correlated lookup per row, anchors are expanded to their two
     days and reduced to one row per (customer, store, day); the rows then
     equi-join that small table.  Row count, other columns and sums are
-    unchanged.
+    unchanged.  ``ordered`` may hold the rows with an order number, where the
+    caller has them without computing all of ``staged``.
     """
-    anchors = (staged
+    anchors = ((staged if ordered is None else ordered)
                .where(F.col("num_cde").isNotNull() & (F.col("ca_ttc") >= 0)
                       & F.col("client_id").isNotNull() & F.col("entity_number").isNotNull())
                .select(F.col("client_id").alias("_client"), F.col("entity_number").alias("_store"),

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storemix.config import SERVICE_ARTICLE_KIND, LineScope
-from storemix.functions import signed_count, ticket_id
+from storemix.functions import month_start, signed_count, ticket_id
 from storemix.sources.sinks import staged
 from storemix.sources.tables import date_between
 
@@ -79,6 +79,17 @@ def identify_tickets(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+DISCOUNT_KEYS = ["num_tic", "heu_tic", "dat_vte", "num_art"]
+
+
+def discount_totals(discounts: DataFrame) -> DataFrame:
+    """Discounts summed per ticket number, time, date and discounted article."""
+    return (discounts
+            .select("num_tic", "heu_tic", "dat_vte",
+                    F.coalesce("num_artfils", "num_art").alias("num_art"), "mnt_rem")
+            .groupBy(*DISCOUNT_KEYS).agg(F.sum("mnt_rem").alias("mnt_rem")))
+
+
 def attach_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     """Attach to each line the total discount of its ticket number, time,
     date and article.
@@ -88,12 +99,27 @@ def attach_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     the row count; as the key has no store or till, every line of that
     article in the ticket carries the full total.
     """
-    totals = (discounts
-              .select("num_tic", "heu_tic", "dat_vte",
-                      F.coalesce("num_artfils", "num_art").alias("num_art"), "mnt_rem")
-              .groupBy("num_tic", "heu_tic", "dat_vte", "num_art")
-              .agg(F.sum("mnt_rem").alias("mnt_rem")))
-    return lines.join(totals, ["num_tic", "heu_tic", "dat_vte", "num_art"], "left")
+    return lines.join(discount_totals(discounts), DISCOUNT_KEYS, "left")
+
+
+def monthly_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Revenue, discounts and discount rate per month, store and department.
+
+    ``lines`` are till lines with ``num_ray``, one row per line.  A discount
+    total counts once, however many lines its article has in the ticket; where
+    several stores share its key, the lowest store number gets it.  Totals
+    without a line are left out.
+    """
+    sold = lines.groupBy(*DISCOUNT_KEYS, "num_ett", "num_ray").agg(F.sum("mnt_ttcdevbu").alias("ca_ttc"))
+    place = F.row_number().over(Window.partitionBy(*DISCOUNT_KEYS).orderBy("num_ett", "num_ray"))
+    placed = sold.withColumn("_place", place).join(discount_totals(discounts), DISCOUNT_KEYS, "left")
+    own = F.when(F.col("_place") == 1, F.col("mnt_rem"))
+    return (placed.groupBy(month_start(F.col("dat_vte")).alias("mois"), "num_ett", "num_ray")
+            .agg(F.sum("ca_ttc").cast(MONEY).alias("ca_ttc"),
+                 F.coalesce(F.sum(own), F.lit(0)).cast(MONEY).alias("mnt_rem"),
+                 F.count(own).alias("nb_remises"))
+            .withColumn("taux_remise", F.try_divide(F.col("mnt_rem").cast("double"),
+                                                    (F.col("ca_ttc") + F.col("mnt_rem")).cast("double"))))
 
 
 def ticket_totals(keyed: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -107,6 +107,12 @@ def store_association_rates(spark: SparkSession, data_dir: str) -> DataFrame:
                                        AssociationParams().store_quantile)
 
 
+def monthly_store_association_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association rates and store ranks of each month, to see seasonal associations."""
+    return ops.monthly_store_association_rates(report_items(spark, data_dir),
+                                               AssociationParams().store_quantile)
+
+
 def top_type_associations(spark: SparkSession, data_dir: str,
                           params: AssociationParams = AssociationParams()) -> DataFrame:
     """The ten types most often bought with each type during the year."""

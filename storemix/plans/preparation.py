@@ -44,6 +44,14 @@ def attach_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
                       "mnt_ttcdevbu", "qte_art", "mnt_rem")
 
 
+def monthly_discount_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, discounts granted and discount rate per month, store and department."""
+    lines = tickets.eligible_lines(read_table(spark, data_dir, "ticket_lines"),
+                                   read_table(spark, data_dir, "articles"), marts_v1(run_date(spark)))
+    return tickets.monthly_discounts(lines.where("mnt_ttcdevbu > 0"),
+                                     read_table(spark, data_dir, "ticket_discounts"))
+
+
 def scan_ticket_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Till lines from 2022-01-01 to the run date."""
     return scan_period(read_table(spark, data_dir, "ticket_lines"), "dat_vte", MART_START,

@@ -24,7 +24,7 @@ from storemix.operators import sale_types as st
 from storemix.operators.tickets import ticket_totals as ticket_totals_op
 from storemix.plans.inputs import keyed_lines
 from storemix.session import last_closed_day, run_date
-from storemix.sources.sinks import cut_lineage, publish_table
+from storemix.sources.sinks import publish_table
 from storemix.sources.tables import read_table
 
 STAGING_TABLE = {"marts_v1": "ticket_staging", "marts_v2": "ticket_staging_v2"}
@@ -35,9 +35,15 @@ def _scope(spark: SparkSession, version: int, end: dt.date | None = None) -> Lin
     return marts_v1(as_of) if version == 1 else marts_v2(as_of)
 
 
-def _kept_lines(spark: SparkSession, data_dir: str, scope: LineScope) -> DataFrame:
-    return docs.exclude_web_pickups(keyed_lines(spark, data_dir, scope),
-                                    read_table(spark, data_dir, "order_lines"))
+def _lines_by_order(spark: SparkSession, data_dir: str, scope: LineScope) -> tuple[DataFrame, DataFrame]:
+    """Keyed lines with an order number, less web pickups, and those without one.
+
+    Most lines have no order number.  They can match no order, so they stay out
+    of every join with orders.
+    """
+    lines = keyed_lines(spark, data_dir, scope)
+    return (docs.exclude_web_pickups(lines.where("num_cde is not null"), read_table(spark, data_dir, "order_lines")),
+            lines.where("num_cde is null"))
 
 
 def _attended(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,24 +51,24 @@ def _attended(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "appointment_departments"))
 
 
-def _linked(spark: SparkSession, data_dir: str, scope: LineScope) -> DataFrame:
+def _linked(spark: SparkSession, data_dir: str, scope: LineScope) -> tuple[DataFrame, DataFrame]:
+    """Staging rows before regrouping, and those of them with an order number,
+    whose slip attributes are left out."""
     attended = _attended(spark, data_dir)
-    totals = docs.ticket_article_totals(_kept_lines(spark, data_dir, scope))
+    ordered, loose = map(docs.ticket_article_totals, _lines_by_order(spark, data_dir, scope))
     orders = docs.attribute_orders(read_table(spark, data_dir, "order_lines"), attended)
     slips = docs.attribute_sales_slips(read_table(spark, data_dir, "sales_slips"), attended)
-    return docs.link_sales_documents(totals, orders, slips)
+    ordered = docs.link_orders(ordered, orders)
+    return docs.link_slips(ordered.unionByName(loose, allowMissingColumns=True), slips), ordered
 
 
 def regrouped_staging(spark: SparkSession, data_dir: str, scope: LineScope) -> DataFrame:
     """The linked staging rows after the one-hop regrouping, not published.
 
-    The regrouping reads the linked rows twice (its anchors and the rows it
-    moves), so they are checkpointed first: the till lines are scanned,
-    scoped and linked to their documents once.  The checkpoint belongs to
-    this call, so jobs built on several folders in one session never read
-    each other's rows.
+    Only rows with an order number can draw others into their ticket, so the
+    regrouping computes that small part a second time instead of storing all rows.
     """
-    return docs.regroup_tickets(cut_lineage(_linked(spark, data_dir, scope)))
+    return docs.regroup_tickets(*_linked(spark, data_dir, scope))
 
 
 def build_staging(spark: SparkSession, data_dir: str, scope: LineScope,
@@ -76,7 +82,8 @@ def build_staging(spark: SparkSession, data_dir: str, scope: LineScope,
 
 def exclude_web_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Till lines of the v1 scope, keyed, without lines that collect a web order."""
-    return _kept_lines(spark, data_dir, _scope(spark, 1)).select(
+    ordered, loose = _lines_by_order(spark, data_dir, _scope(spark, 1))
+    return ordered.union(loose).select(
         "customer_sale_id", "customer_sale_date", "entity_number", "client_id", "num_cde",
         "num_ligcde", "num_bulvte", "num_art", "num_ray", "num_sray", "num_typ",
         "ca_ttc", "ca_ht", "marge", "qte")
@@ -106,7 +113,7 @@ def attribute_sales_slips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_sales_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows before regrouping: ticket totals with their documents."""
-    return _linked(spark, data_dir, _scope(spark, 1))
+    return _linked(spark, data_dir, _scope(spark, 1))[0]
 
 
 def regroup_tickets(spark: SparkSession, data_dir: str) -> DataFrame:

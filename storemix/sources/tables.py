@@ -68,7 +68,7 @@ TICKET_ID_PARTS = ("dat_vte", "num_tic", "heu_tic", "num_cai", "num_ett", "num_t
 
 
 class SchemaMismatch(ValueError):
-    """A source file lacks a declared column."""
+    """A source file lacks a declared column or holds it with another type."""
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -94,14 +94,34 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(df, schema, name) if schema is not None else df
 
 
+def check_files(spark: SparkSession, path: str, schema: T.StructType, table: str) -> None:
+    """Raise :class:`SchemaMismatch` unless every file of ``path`` holds the declared columns.
+
+    Reading a folder fills a column that one file lacks with nulls.  So one pass
+    looks for files in which a declared column has no value at all, and only
+    those files' own columns are then read.  Types must be the declared ones;
+    Spark itself refuses files whose types differ from each other.
+    """
+    df = spark.read.option("mergeSchema", True).parquet(path)
+    conform(df, schema, table)
+    held = {f.name.lower(): f.dataType for f in df.schema}
+    wrong = [f"{f.name} ({held[f.name.lower()].simpleString()})" for f in schema if held[f.name.lower()] != f.dataType]
+    if wrong:
+        raise SchemaMismatch(f"{table}: wrong type of declared column(s) {', '.join(wrong)}")
+    values = df.groupBy(F.col("_metadata.file_path").alias("file")).agg(*[F.count(n).alias(n) for n in schema.names])
+    for row in values.where(F.least(*schema.names) == 0).select("file").toLocalIterator():
+        conform(spark.read.parquet(row.file), schema, f"{table}, file {row.file}")
+
+
 def load_ticket_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read till-line files, check the declared schema and split off bad ids.
 
     Returns ``(lines, quarantine)``: lines whose seven ticket-id parts are all
     present, and the others, unchanged.  Together they hold every input row
-    exactly once per occurrence.  A file lacking a declared column fails with
-    :class:`SchemaMismatch`.
+    exactly once per occurrence.  A file lacking a declared column, or holding
+    it with another type, fails with :class:`SchemaMismatch`.
     """
+    check_files(spark, path, SCHEMAS["ticket_lines"], "ticket_lines")
     raw = conform(spark.read.parquet(path), SCHEMAS["ticket_lines"], "ticket_lines")
     complete = F.lit(True)
     for part in TICKET_ID_PARTS:

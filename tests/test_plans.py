@@ -62,7 +62,7 @@ def test_marts_agree_on_revenue_and_sale_types_add_up(spark):
 
 def test_regrouping_keeps_rows_and_sums(spark):
     from storemix.plans.sale_types import _linked
-    linked = _linked(spark, data_dir("sf0.01"), marts_v1(run_date(spark)))
+    linked, _ = _linked(spark, data_dir("sf0.01"), marts_v1(run_date(spark)))
     staged = build_staging(spark, data_dir("sf0.01"), marts_v1(run_date(spark)), "staging_probe")
     a = linked.agg(F.count(F.lit(1)), F.sum("ca_ttc")).collect()[0]
     b = staged.agg(F.count(F.lit(1)), F.sum("ca_ttc")).collect()[0]

@@ -79,6 +79,20 @@ def test_appointment_window_includes_both_ends(spark):
     assert flags == {-1: (0, 0, 1), 0: (1, 1, 1), 180: (1, 1, 1), 181: (0, 0, 1)}
 
 
+def test_appointment_window_is_the_same_on_every_day(spark):
+    # One customer per appointment day, over more days than the window is long.
+    days = range(0, 190, 7)
+    attended = df(spark, "customer_group_number bigint, appointment_begin_date date, numrayon bigint",
+                  [(k, D(2024, 1, 1) + dt.timedelta(days=k + far), 3) for k in days for far in (0, 1000)])
+    slips = df(spark, "num_trn bigint, num_art bigint, num_ray bigint, num_rgrpcli bigint, num_ett bigint, "
+                      "dat_trn date, cod_offori string",
+               [(gap + 1000, 1, 3, k, 45, D(2024, 1, 1) + dt.timedelta(days=k + gap), None)
+                for k in days for gap in (-1, 0, 180, 181)])
+    flags = {(r.num_bve - 1000, r.top_only_appointement_bve)
+             for r in documents.attribute_sales_slips(slips, attended).collect()}
+    assert flags == {(-1, 0), (0, 1), (180, 1), (181, 0)}
+
+
 STAGED = ("customer_sale_id string, customer_sale_date date, client_id bigint, "
           "entity_number bigint, num_cde bigint, ca_ttc decimal(28,2), dat_trn date, dat_rtr date")
 
@@ -170,6 +184,21 @@ def test_discount_total_repeats_on_each_line_of_the_article(spark):
     assert got == [(5, Decimal("5.00")), (5, Decimal("5.00")), (6, None)]
 
 
+def test_monthly_discounts_count_each_total_once(spark):
+    day = D(2024, 1, 9)
+    lines = df(spark, "num_tic bigint, heu_tic bigint, dat_vte date, num_art bigint, num_ett bigint, "
+                      "num_ray bigint, mnt_ttcdevbu decimal(18,2)",
+               [(1, 90000, day, 5, 45, 2, Decimal("10")), (1, 90000, day, 5, 45, 2, Decimal("5")),
+                (1, 90000, day, 5, 46, 2, Decimal("8")), (2, 90000, day, 5, 46, 2, Decimal("1"))])
+    disc = df(spark, "num_tic bigint, heu_tic bigint, dat_vte date, num_art bigint, "
+                     "num_artfils bigint, mnt_rem decimal(18,2)",
+              [(1, 90000, day, 5, None, Decimal("2")), (1, 90000, day, 99, 5, Decimal("3")),
+               (3, 90000, day, 5, None, Decimal("7"))])
+    got = sorted(map(tuple, tickets.monthly_discounts(lines, disc).collect()))
+    assert got == [(D(2024, 1, 1), 45, 2, Decimal("15.00"), Decimal("5.00"), 1, 0.25),
+                   (D(2024, 1, 1), 46, 2, Decimal("9.00"), Decimal("0.00"), 0, 0.0)]
+
+
 ITEMS = ("customer_sale_date date, entity_number bigint, client_id bigint, "
          "customer_sale_id string, product_department_number bigint, "
          "product_department_label string, product_sub_department_number bigint, "
@@ -256,6 +285,20 @@ def test_best_store_tie_goes_to_the_lower_store_number(spark):
     assert (xy.num_mag_taux_asso_max, xy.num_mag_taux_asso_min) == (7, 7)
 
 
+def test_monthly_rates_rank_stores_within_each_month(spark):
+    def in_month(row, month):
+        return (D(2024, month, 1), *row[1:])
+
+    # January: store 7 sells the pair in 1 of 2 tickets, store 45 in 1 of 1.  February: store 7 alone, 1 of 1.
+    rows = [in_month(item(t, typ, store=store), month) for month, store, t, typ in [
+        (1, 7, "a", 10), (1, 7, "a", 20), (1, 7, "b", 10), (1, 45, "c", 10), (1, 45, "c", 20),
+        (2, 7, "d", 10), (2, 7, "d", 20)]]
+    rates = baskets.monthly_store_association_rates(df(spark, ITEMS, rows), q=0.0).where("num_type_principal = 10")
+    got = sorted((r.mois.month, r.entity_number, r.nb_tickets_p, r.taux_asso, r.rn_max, r.rn_min)
+                 for r in rates.collect())
+    assert got == [(1, 7, 2, 0.5, 2, 1), (1, 45, 1, 1.0, 1, 2), (2, 7, 1, 1.0, 1, 1)]
+
+
 def test_quarter_hour_labels(spark):
     rows = df(spark, "entity_number bigint, customer_sale_date date, customer_sale_id string, "
                      "heu_tic bigint, ca_ttc decimal(18,2), qte decimal(18,2)",

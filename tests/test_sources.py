@@ -49,6 +49,24 @@ def test_load_names_a_missing_column(spark):
         load_ticket_lines(spark, folder + "/lines")
 
 
+def test_load_checks_every_file(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lines"
+    lines = read_table(spark, data_dir("sf0.001"), "ticket_lines").limit(20).coalesce(1)
+    lines.withColumn("num_bulvte", F.lit(None).cast("long")).write.parquet(folder)
+    assert load_ticket_lines(spark, folder)[0].count() == 20
+    lines.drop("mnt_ttcdevbu").write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match="mnt_ttcdevbu"):
+        load_ticket_lines(spark, folder)
+
+
+def test_load_names_a_column_of_another_type(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/lines"
+    lines = read_table(spark, data_dir("sf0.001"), "ticket_lines").limit(5)
+    lines.withColumn("num_art", F.col("num_art").cast("string")).write.parquet(folder)
+    with pytest.raises(SchemaMismatch, match="num_art"):
+        load_ticket_lines(spark, folder)
+
+
 def test_publish_replaces_previous_content(spark):
     first = spark.createDataFrame([(1, "a"), (2, "b")], "x int, extra string")
     publish_table(first, "publish_probe")
