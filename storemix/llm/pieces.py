@@ -12,6 +12,7 @@ Paths never cross the start of a word, so a text is encoded word by word.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterable, Iterator
 
@@ -50,10 +51,15 @@ class PieceTransducer:
 
     def merged(self, text: str) -> list[str]:
         """``text`` merged pair by pair, the best-ranked pair first."""
-        parts = list(text)
-        while pairs := [(self.rank[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.rank]:
-            _, i = min(pairs)
+        parts, rank = list(text), self.rank
+        ranks = [rank.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < math.inf:
+            i = ranks.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            for k in (i - 1, i):  # only the pairs with the new part have changed
+                if 0 <= k < len(ranks):
+                    ranks[k] = rank.get(parts[k] + parts[k + 1], math.inf)
         return parts
 
     def stays_apart(self, left: str, right: str) -> bool:
