@@ -3,7 +3,8 @@
 Vectors are dealt to cells around centroids, and large cells are split, so a
 shard is small enough for one task.  Each shard builds a hierarchical
 navigable small-world graph, kept as one flat array of neighbours per layer,
-and answers the queries sent to it; the answers of all shards are merged.
+and answers every query, for a long vector far away can have a larger inner
+product than all near ones; the answers of all shards are merged.
 
 Only the smallest ids of equal vectors can be among the nearest, ties going to
 the smaller id, so further repeats are left out of the index without loss.
@@ -25,8 +26,6 @@ from storemix.llm.staging import read_table, staged
 SHARD_VECTORS, MAX_CELLS = 5000, 1024
 #: Vectors on which the centroids are fitted, at most.  All vectors are indexed.
 CENTROID_SAMPLE = 20_000
-#: Cells that a query visits.
-PROBES = 8
 #: Neighbours per node, breadth of the search, and share of nodes in the next layer.
 LINKS, BREADTH, LAYER_SHARE = 16, 96, 16
 QUERY_BLOCK = 1000
@@ -142,15 +141,14 @@ def fit_centroids(sample: np.ndarray, count: int, rounds: int = 10) -> np.ndarra
     """Centroids of ``count`` cells by k-means on the sampled vectors."""
     centres = sample[np.random.default_rng(0).choice(len(sample), min(count, len(sample)), replace=False)]
     for _ in range(rounds):
-        cell = nearest_cells(sample, centres, 1)[:, 0]
+        cell = nearest_cell(sample, centres)
         centres = np.array([sample[cell == c].mean(axis=0) if (cell == c).any() else centres[c] for c in range(len(centres))])
     return centres
 
 
-def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` cells nearest to each vector, by distance."""
-    distance = (centres ** 2).sum(axis=1) - 2 * vectors @ centres.T
-    return np.argsort(distance, axis=1, kind="stable")[:, :count]
+def nearest_cell(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The cell nearest to each vector, by distance."""
+    return ((centres ** 2).sum(axis=1) - 2 * vectors @ centres.T).argmin(axis=1)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 20) -> DataFrame:
@@ -171,24 +169,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 20
     cells = min(MAX_CELLS, math.ceil(total / SHARD_VECTORS))
     centres = fit_centroids(np.array(sample.to_pylist()), cells)
 
-    def deal(rows: DataFrame, count: int) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (b for b in batches if len(b)):
-                chosen = nearest_cells(np.array(batch["v"].to_pylist()), centres, count)
-                taken = batch.take(pa.array(np.repeat(np.arange(len(batch)), chosen.shape[1])))
-                yield pa.record_batch([*taken.columns, pa.array(chosen.ravel(), pa.int32())], names=["vec_id", "v", "cell"])
-        return rows.mapInArrow(run, "vec_id long, v array<double>, cell int")
-
-    placed = staged(deal(index, 1), "placed")
-    asked = deal(usable_vectors(queries).dropDuplicates(["vec_id"]), PROBES)
-    # One row per cell: into how many shards it is split.  Queries are split likewise.
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b for b in batches if len(b)):
+            cell = nearest_cell(np.array(batch["v"].to_pylist()), centres)
+            yield pa.record_batch([*batch.columns, pa.array(cell, pa.int32())], names=["vec_id", "v", "cell"])
+
+    placed = staged(index.mapInArrow(deal, "vec_id long, v array<double>, cell int"), "placed")
+    asked = staged(usable_vectors(queries).dropDuplicates(["vec_id"]), "queries")
+    blocks = max(1, math.ceil(asked.count() / SHARD_VECTORS))
+    # One row per cell: into how many shards it is split.  Queries are split into blocks likewise.
     sizes = staged(placed.groupBy("cell").agg(F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias("shards")), "cells")
-    blocks = asked.groupBy("cell").agg(F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias("blocks"))
-    split = sizes.join(blocks, "cell")
-    part = lambda whole: F.pmod(F.xxhash64("vec_id"), F.col(whole)).cast("int")
-    every = lambda whole: F.explode(F.sequence(F.lit(0), F.col(whole) - 1))
-    shards = placed.join(split, "cell").select("vec_id", "v", "cell", part("shards").alias("shard"), every("blocks").alias("block"))
-    sent = asked.join(split, "cell").select("vec_id", "v", "cell", every("shards").alias("shard"), part("blocks").alias("block"))
+    part = lambda whole: F.pmod(F.xxhash64("vec_id"), whole).cast("int")
+    every = lambda whole: F.explode(F.sequence(F.lit(0), whole - 1))
+    shards = placed.join(sizes, "cell").select(
+        "vec_id", "v", "cell", part(F.col("shards")).alias("shard"), every(F.lit(blocks)).alias("block"))
+    # The number of cells is bounded, so their table fits every task.
+    sent = asked.crossJoin(F.broadcast(sizes)).select(
+        "vec_id", "v", "cell", every(F.col("shards")).alias("shard"), part(F.lit(blocks)).alias("block"))
 
     def search(rows: pa.Table, wanted: pa.Table) -> pa.Table:
         found = []

@@ -27,6 +27,18 @@ def test_recall_and_scores(spark, monkeypatch, split):
     assert hits >= 0.9 * 20 * 60
 
 
+def test_recall_with_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 50)
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(2000, 24)) * rng.uniform(0.5, 2, size=(2000, 1))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0")).collect()
+    score = points[::20] @ points.T
+    score[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    best = np.argsort(-score, axis=1)[:, :20]
+    assert sum(r.vec_id in best[r.query_id // 20] for r in rows) >= 0.9 * 20 * 100
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [0.0, 0.0]), (4, None),
             (5, [float("nan"), 1.0]), (6, [float("inf"), 1.0]), (None, [1.0, 1.0])]
