@@ -46,9 +46,18 @@ ACCESS_KEY = SecretRule("access", r"AKIA[A-Z0-9]{16,}")
 HEX_KEY = SecretRule("hex", r"[0-9a-f]{24,}")
 BASE_RULES = (ASSIGNMENT, ACCESS_KEY, HEX_KEY)
 
+# A key reaches to its END line.  Where that is missing, it reaches over the base64 lines, the last of
+# which may be short; line ends may be written as \n.  The repeats never backtrack, so long keys need no stack.
+PRIVATE_KEY = SecretRule(
+    "private_key",
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{16,}+)++"
+    r"(?:(?:\r?\n|(?:\\r)?\\n)[A-Za-z0-9+/]++=*+(?![^\r\n\\]))?)?")
+
 #: Base kinds, then token formats with a published prefix.
 RULES = BASE_RULES + (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    PRIVATE_KEY,
     SecretRule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
