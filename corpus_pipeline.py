@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storemix.llm.lines import drop_recurring_lines
-from storemix.llm.packing import pack_corpus
+from storemix.llm.packing import pack_documents
 from storemix.llm.secrets import redact_secrets
 from storemix.llm.shingles import drop_near_copies
 from storemix.llm.staging import read_table, staged
@@ -41,8 +41,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of the documents, placed in training sequences."""
-    return pack_corpus(docs)
+    """Pieces of the documents with their token ids, placed in training sequences."""
+    return pack_documents(docs)
 
 
 STAGES = [

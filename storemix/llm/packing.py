@@ -136,14 +136,16 @@ def assign(lengths: np.ndarray, capacity: int) -> list[tuple[int, int, int, int,
     return places
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_TOKENS,
+def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: int = SEQUENCE_TOKENS,
                    end_id: int = END_ID) -> DataFrame:
     """One row per piece: its document, place in document and sequence, and token ids.
 
+    Without a tokenizer file, the word tokenizer of ``TOKENIZER_DIR`` is used.
     ``ids`` holds little-endian unsigned 32-bit integers.  A null or empty
     text is the end id alone.  Rows with equal or null ids are packed as
     separate documents.  An empty table gives no rows.
     """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP_CHARS))
     kind = encoder(tokenizer_file).kind
@@ -167,8 +169,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = SEQUENCE_
 
 def pack_corpus(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Packed pieces of ``docs`` with a checksum in place of the ids."""
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(docs, path).select(
+    return pack_documents(docs, tokenizer_file).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

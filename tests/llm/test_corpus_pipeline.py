@@ -18,6 +18,7 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert docs.count() > 0.6 * count
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert pieces.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+    assert pieces.where("ids is null or length(ids) != 4 * length").count() == 0
 
 
 def test_empty_table(spark):
