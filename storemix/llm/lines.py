@@ -6,7 +6,8 @@ numbers generalised.  The leaf reached holds the templates of such lines.  The
 template found in most documents leads its leaf, and a line that agrees with
 it in most words belongs to it; any other line is its own template.  A template
 recurs when several documents hold it.  Its first document keeps it, so
-no content is lost altogether, and every later document drops it.
+no content is lost altogether, and every later document drops it.  Very short
+lines are often alike by chance, so they need one document more.
 
 All steps are DataFrame functions.
 """
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 
 from storemix.llm.staging import read_table, staged, text_or_empty
 
-#: Lines with fewer words carry too little to tell boilerplate from chance.
-MIN_WORDS = 10
+#: Templates of fewer bytes need one document more.  Bytes, because not every script has spaces between words.
+SHORT_BYTES = 16
 #: Leading words on the path to a leaf.
 DEPTH = 4
 #: Share of words in which a line must agree with its leaf's leading template.
@@ -34,32 +35,36 @@ LAST_ID = 2**63 - 1
 
 
 def generalise(line: Column) -> Column:
-    """The line with runs of digits, also joined by signs as in dates, replaced by a field mark."""
-    return F.regexp_replace(F.trim(line), r"[0-9]+(?:[.,:/-][0-9]+)*", FIELD)
+    """The line with runs of digits, also joined by signs as in dates, replaced by a field mark.
+
+    A line without letters is left as it is, for its numbers are all it says.
+    """
+    return F.when(line.rlike(r"\p{L}"), F.regexp_replace(F.trim(line), r"[0-9]+(?:[.,:/-][0-9]+)*", FIELD)
+                  ).otherwise(F.trim(line))
 
 
-def parse_lines(docs: DataFrame, min_words: int, depth: int) -> DataFrame:
-    """Rows (owner, line, template text, leaf) of every line with ``min_words`` words or more."""
+def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
+    """Rows (owner, line, template text, leaf) of every line that is not blank."""
     lines = docs.select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("owner"),
                         F.explode(F.split(text_or_empty(), "\n")).alias("line"))
-    n_words = F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1
     template = generalise(F.col("line"))
-    return (lines.where(n_words >= min_words).select("owner", "line", template.alias("template"))
+    return (lines.where(F.trim("line", F.lit(" \t\r\f\v")) != "").select("owner", "line", template.alias("template"))
             .withColumn("leaf", F.xxhash64(F.length("template") - F.length(F.replace("template", F.lit(" "))),
                                            F.substring_index("template", " ", depth))))
 
 
-def recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, depth: int = DEPTH,
+def recurring_lines(docs: DataFrame, depth: int = DEPTH,
                     similarity: float = SIMILARITY, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Rows (owner, line_hash): the lines that each document has to drop.
 
     Hashes travel instead of texts.  Only leaves that several documents reach
     have their texts compared, each line with one template.
     """
-    parsed = parse_lines(docs, min_words, depth)
+    parsed = parse_lines(docs, depth)
     keys = staged(parsed.select("owner", "leaf", F.xxhash64("template").alias("template"),
+                                (F.octet_length("template") < SHORT_BYTES).cast("int").alias("short"),
                                 F.xxhash64("line").alias("line_hash")), "lines")
-    variants = keys.groupBy("leaf", "template", "owner").agg(F.count("*")).groupBy("leaf", "template").agg(
+    variants = keys.groupBy("leaf", "template", "short", "owner").agg(F.count("*")).groupBy("leaf", "template", "short").agg(
         F.count("*").alias("documents"), F.min("owner").alias("first"))
     leaves = variants.groupBy("leaf").agg(
         F.count("*").alias("variants"), F.sum("documents").alias("documents"),
@@ -77,15 +82,16 @@ def recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, depth: int = DE
 
     named = variants.join(merged, ["leaf", "template"], "left").withColumn(
         "group", F.coalesce("merged", "template"))
-    groups = named.groupBy("leaf", "group").agg(F.sum("documents").alias("documents"), F.min("first").alias("first"))
+    groups = named.groupBy("leaf", "group").agg(
+        F.sum("documents").alias("documents"), F.min("first").alias("first"), F.min("short").alias("short"))
     dropped = (named.select("leaf", "template", "group")
-               .join(groups.where(F.col("documents") >= min_documents), ["leaf", "group"])
+               .join(groups.where(F.col("documents") >= min_documents + F.col("short")), ["leaf", "group"])
                .select("leaf", "template", F.col("first").alias("keeper")))
     return (keys.join(dropped, ["leaf", "template"]).where(F.col("owner") > F.col("keeper"))
             .select("owner", "line_hash").distinct())
 
 
-def drop_recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, depth: int = DEPTH,
+def drop_recurring_lines(docs: DataFrame, depth: int = DEPTH,
                          similarity: float = SIMILARITY, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` without the lines that an earlier document holds, and ``n_dropped_lines``.
 
@@ -95,7 +101,7 @@ def drop_recurring_lines(docs: DataFrame, min_words: int = MIN_WORDS, depth: int
     ``n_chars`` follows the text where it is present.
     """
     docs = docs.drop("n_dropped_lines")
-    dropped = (recurring_lines(docs, min_words, depth, similarity, min_documents)
+    dropped = (recurring_lines(docs, depth, similarity, min_documents)
                .groupBy("owner").agg(F.collect_list("line_hash").alias("_dropped")))
     joined = docs.join(dropped, F.coalesce("doc_id", F.lit(LAST_ID)) == F.col("owner"), "left")
     lines = F.split("text", "\n")

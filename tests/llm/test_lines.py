@@ -29,6 +29,14 @@ def test_line_close_to_the_leading_template_is_dropped(spark):
     assert got[0] == PASSAGE and got[1] == "" and got[2] == "" and got[3] == far
 
 
+def test_short_lines_and_lines_without_spaces(spark):
+    chinese = "本网站的所有内容均受版权保护未经许可不得转载"
+    docs = documents(spark, [f"All rights reserved.\n{chinese}\n1995", "one\nAll rights reserved.\n\nPage 3\n1996",
+                             f"{chinese}\ntwo\n \nPage 4\n1997", "three\n\nPage 5"])
+    got = texts(lines.drop_recurring_lines(docs).collect())
+    assert got == {0: f"All rights reserved.\n{chinese}\n1995", 1: "one\n\nPage 3\n1996", 2: "two\n \n1997", 3: "three\n"}
+
+
 def test_odd_rows(spark):
     docs = documents(spark, [PASSAGE, PASSAGE, PASSAGE, None], ids=[3, 3, None, None]).selectExpr(
         "*", "1 as leaf", "2 as owner_", "'x' as n_dropped_lines")
