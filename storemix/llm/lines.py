@@ -3,9 +3,9 @@
 Boilerplate often differs only in a number, a date or a name.  A line is
 parsed to a fixed depth: its number of words, then its leading words with
 numbers generalised.  The leaf reached holds the templates of such lines.  The
-template found in most documents leads its leaf, and a line that agrees with
-it in most words belongs to it; any other line is its own template.  A template
-recurs when several documents hold it.  Its first document keeps it, so
+template found in most documents leads, and those that agree with it in most
+words belong to it; of the others, the next one leads, until every template
+leads or belongs to one.  A template recurs when several documents hold it.  Its first document keeps it, so
 no content is lost altogether, and every later document drops it.  Very short
 lines are often alike by chance, so they need one document more.
 
@@ -23,7 +23,7 @@ from storemix.llm.staging import read_table, staged, text_or_empty
 SHORT_BYTES = 16
 #: Leading words on the path to a leaf.
 DEPTH = 4
-#: Share of words in which a line must agree with its leaf's leading template.
+#: Share of words in which a line must agree with a leading template of its leaf.
 SIMILARITY = 0.8
 #: Documents that must hold a template before it counts as recurring.
 MIN_DOCUMENTS = 2
@@ -53,32 +53,64 @@ def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
                                            F.substring_index("template", " ", depth))))
 
 
+def merged_templates(texts: DataFrame, depth: int, similarity: float) -> DataFrame:
+    """Rows (leaf, template, merged): the templates that belong to a leading one, and that one.
+
+    ``texts`` has (leaf, template, documents, text).  Two texts that agree in
+    all but m words have one of m + 1 parts in common, so a template only meets
+    those in its buckets, one for each part.  In each round, the templates that
+    come first in all their buckets lead; nothing before them could take them.
+    """
+    words = F.split("text", " ")
+    parts = F.size(words) - F.ceil(similarity * F.size(words)) + 1
+    rest = F.greatest(F.size(words) - depth, F.lit(0))
+    place = lambda k: F.floor(k * rest / parts).cast("int")
+    part = lambda k: F.xxhash64("leaf", k, F.slice(words, depth + 1 + place(k), place(k + 1) - place(k)))
+    entries = texts.select("leaf", "template", F.struct("documents", "template").alias("rank"),
+                           F.explode(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), part)).alias("bucket"))
+    side = lambda name: texts.select("leaf", F.col("template").alias(name), F.split("text", " ").alias(f"{name}_words"))
+    agree = F.size(F.filter(F.zip_with("member_words", "merged_words", lambda a, b: a == b), lambda same: same))
+    found = None
+    while True:
+        # A template alone in a bucket meets nothing there.
+        tops = entries.groupBy("bucket").agg(F.max("rank").alias("top"), F.count("*").alias("n")).where("n > 1")
+        entries = staged(entries.join(tops.drop("n"), "bucket"), "entries")
+        if entries.isEmpty():
+            return found if found is not None else texts.select("leaf", "template", F.col("template").alias("merged")).limit(0)
+        leaders = staged(entries.groupBy("leaf", "template").agg(F.min(F.col("rank") == F.col("top")).alias("leads"))
+                         .where("leads").select("leaf", F.col("template").alias("merged")), "leaders")
+        met = (entries.where("rank != top").select("leaf", F.col("template").alias("member"), F.col("top.template").alias("merged"))
+               .distinct().join(leaders, ["leaf", "merged"]))
+        taken = staged(met.join(side("member"), ["leaf", "member"]).join(side("merged"), ["leaf", "merged"])
+                       .where(agree >= similarity * F.size("merged_words"))
+                       .groupBy("leaf", F.col("member").alias("template")).agg(F.max("merged").alias("merged")), "taken")
+        found = taken if found is None else found.union(taken)
+        settled = leaders.select("leaf", F.col("merged").alias("template")).union(taken.select("leaf", "template"))
+        entries = entries.drop("top").join(settled, ["leaf", "template"], "left_anti")
+
+
 def recurring_lines(docs: DataFrame, depth: int = DEPTH,
                     similarity: float = SIMILARITY, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Rows (owner, line_hash): the lines that each document has to drop.
 
     Hashes travel instead of texts.  Only leaves that several documents reach
-    have their texts compared, each line with one template.
+    have their texts compared.
     """
     parsed = parse_lines(docs, depth)
     keys = staged(parsed.select("owner", "leaf", F.xxhash64("template").alias("template"),
                                 (F.octet_length("template") < SHORT_BYTES).cast("int").alias("short"),
                                 F.xxhash64("line").alias("line_hash")), "lines")
-    variants = keys.groupBy("leaf", "template", "short", "owner").agg(F.count("*")).groupBy("leaf", "template", "short").agg(
-        F.count("*").alias("documents"), F.min("owner").alias("first"))
-    leaves = variants.groupBy("leaf").agg(
-        F.count("*").alias("variants"), F.sum("documents").alias("documents"),
-        F.max_by("template", F.struct("documents", "template")).alias("leader")).where(F.col("documents") >= min_documents)
-    several = staged(leaves.where("variants > 1").select("leaf", "leader"), "leaves")
-
-    # Texts of the lines in leaves with more than one template, compared with the leader's.
-    texts = parsed.select("leaf", "template", F.xxhash64("template").alias("hash")).join(several, "leaf")
-    variant_texts = staged(texts.dropDuplicates(["leaf", "hash"]), "templates")
-    leader_texts = variant_texts.where("hash = leader").select("leaf", F.split("template", " ").alias("pattern"))
-    agree = F.aggregate(F.zip_with(F.split("template", " "), "pattern", lambda a, b: (a == b).cast("int")),
-                        F.lit(0), lambda s, x: s + F.coalesce(x, F.lit(0)))
-    merged = (variant_texts.join(leader_texts, "leaf").where(agree >= similarity * F.size("pattern"))
-              .select("leaf", F.col("hash").alias("template"), F.col("leader").alias("merged")))
+    variants = staged(
+        keys.groupBy("leaf", "template", "short", "owner").agg(F.count("*")).groupBy("leaf", "template", "short").agg(
+            F.count("*").alias("documents"), F.min("owner").alias("first")), "variants")
+    several = staged(variants.groupBy("leaf").agg(F.count("*").alias("variants"), F.sum("documents").alias("documents"))
+                     .where((F.col("variants") > 1) & (F.col("documents") >= min_documents)).select("leaf"), "leaves")
+
+    # Texts of the lines in leaves with more than one template.
+    texts = (parsed.select("leaf", F.xxhash64("template").alias("hash"), F.col("template").alias("text")).join(several, "leaf")
+             .dropDuplicates(["leaf", "hash"]).withColumnRenamed("hash", "template"))
+    texts = staged(texts.join(variants.select("leaf", "template", "documents"), ["leaf", "template"]), "templates")
+    merged = merged_templates(texts, depth, similarity)
 
     named = variants.join(merged, ["leaf", "template"], "left").withColumn(
         "group", F.coalesce("merged", "template"))

@@ -29,6 +29,15 @@ def test_line_close_to_the_leading_template_is_dropped(spark):
     assert got[0] == PASSAGE and got[1] == "" and got[2] == "" and got[3] == far
 
 
+def test_every_template_of_a_leaf_can_lead(spark):
+    start = "all these lines begin".split()
+    families = [[*start, *(f"{name}{k}" for k in "abcdefghijklmnop")] for name in ("one", "two", "three", "four")]
+    variants = [" ".join([*words[:at], "changed", *words[at + 1:]]) for words in families for at in (6, 12, 19)]
+    lone = " ".join([*start, *(f"lone{k}" for k in "abcdefghijklmnop")])
+    got = texts(lines.drop_recurring_lines(documents(spark, [*variants, lone])).collect())
+    assert {i for i, text in got.items() if text} == {0, 3, 6, 9, 12}
+
+
 def test_short_lines_and_lines_without_spaces(spark):
     chinese = "本网站的所有内容均受版权保护未经许可不得转载"
     docs = documents(spark, [f"All rights reserved.\n{chinese}\n1995", "one\nAll rights reserved.\n\nPage 3\n1996",
