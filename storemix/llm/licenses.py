@@ -92,13 +92,28 @@ ENTRY_FIELDS = (("earlier", "array<string>"), ("offset", "int"), ("template", "a
                 ("needed", "int"), ("reach", "int"), ("label", "string"), ("phrase", "boolean"))
 
 
+def once_per_block(matches: Column) -> Column:
+    """``matches`` with one notice per label and block, at its first rare word and with its best score.
+
+    Notices come in the order of their places.  One that starts within ``reach``
+    words of a kept one of the same label is the same block.
+    """
+    def step(kept: Column, m: Column) -> Column:
+        same = lambda k: ~m["phrase"] & ~k["phrase"] & (k["label"] == m["label"]) & (m["start"] - k["start"] < m["reach"])
+        better = F.transform(kept, lambda k: F.when(same(k) & (k["score"] < m["score"]), k.withField("score", m["score"])).otherwise(k))
+        return F.when(F.exists(kept, same), better).otherwise(F.array_append(kept, m))
+
+    kept = F.aggregate(matches, F.filter(matches, lambda m: F.lit(False)), step)
+    return F.transform(kept, lambda m: F.struct(*[m[c].alias(c) for c in ("start", "label", "phrase", "score")]))
+
+
 def license_matches(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
                     notices: Mapping[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
     """``docs`` with ``n_words`` and ``license_matches``.
 
     ``license_matches`` is an array of (start, label, phrase, score): for a
-    phrase the number of its first word, for a notice the number of the rare
-    word around which its block was found.  Words count from 0.  A null or
+    phrase the number of its first word, for a notice the number of the first
+    rare word around which its block was found.  Words count from 0.  A null or
     empty text has no words and no matches; repeated rows each get their own.
     """
     docs = docs.drop("n_words", "license_matches")
@@ -125,18 +140,19 @@ def license_matches(docs: DataFrame, phrases: Mapping[str, str] = PHRASES,
             block = F.when(low >= 0, F.slice("_words", low + 1, high - low))
             shared = F.size(F.array_intersect(t["template"], block))
             found = F.when(t["phrase"], block == t["template"]).otherwise(
-                # Only the rarest shared word reports the block, and only if enough words can follow it.
+                # Every rare word is tried, for the window of a rarer one may hold only a part of the notice.
                 (F.size(t["template"]) - F.size(t["earlier"]) >= t["needed"])
-                & ~F.arrays_overlap(t["earlier"], block) & (F.size(F.array_distinct(block)) >= t["needed"])
+                & (F.size(F.array_distinct(block)) >= t["needed"])
                 & (shared >= t["needed"]))
             start = F.when(t["phrase"], low).otherwise(place) - first
             return F.when(found, F.struct(start.cast("bigint").alias("start"), t["label"].alias("label"),
-                                          t["phrase"].alias("phrase"), (shared / F.size(F.array_distinct(t["template"]))).alias("score")))
+                                          t["phrase"].alias("phrase"), (shared / F.size(F.array_distinct(t["template"]))).alias("score"),
+                                          t["reach"].alias("reach")))
 
         return F.array_compact(F.transform(F.element_at(index, F.element_at("_words", place + 1)), verify))
 
     places = F.filter(F.transform("_words", lambda w, i: F.when(w.isin(rare), i)), lambda i: i.isNotNull())
-    matches = F.when(F.exists("_words", lambda w: w.isin(rare)), F.flatten(F.transform(places, matches_at)))
+    matches = F.when(F.exists("_words", lambda w: w.isin(rare)), once_per_block(F.flatten(F.transform(places, matches_at))))
     return words.select(*docs.columns, (F.size("_words") - F.when(F.size("_words") > 1, first + last).otherwise(first))
                         .cast("bigint").alias("n_words"),
                         F.coalesce(matches, F.array()).alias("license_matches"))

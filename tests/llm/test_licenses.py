@@ -37,6 +37,19 @@ def test_prefix_holds_the_rarest_words():
     assert [r[0] for r in rows] == ["b", "d"] and rows[1][1] == ["b"]
 
 
+def test_edited_notice_near_a_rarer_word(spark):
+    bsd = next(notice for notice, label in licenses.NOTICES.items() if label == "bsd")
+    edited = bsd.replace("redistribution and", "Redistribution policy of this package for all users:").replace("source", "source and")
+    edited = edited.replace("and and", "and")
+    # The other texts make redistribution the rarest word, then binary, modification and permitted.
+    rare = ["redistribution", "binary", "modification", "permitted"]
+    common = " ".join(w for w in bsd.split() if w not in rare)
+    docs = documents(spark, [edited, f"{bsd} {bsd}", *[common] * 9, *(" ".join(rare[k:]) for k in (1, 2, 3))])
+    found = {r.doc_id: r.license_matches for r in licenses.license_matches(docs).collect()}
+    assert [(m.label, m.score) for m in found[0]] == [("bsd", 1.0)]
+    assert [(m.label, m.score) for m in found[1]] == [("bsd", 1.0)] * 2
+
+
 def test_empty_table_repeated_rows_and_extra_columns(spark):
     docs = documents(spark, [TEXTS[0]] * 2, ids=[None, None]).selectExpr("*", "'x' as n_words", "1 as label")
     assert [len(r.license_matches) for r in licenses.license_matches(docs).collect()] == [2, 2]
