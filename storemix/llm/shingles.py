@@ -165,11 +165,14 @@ def _signatures(doc: int, n: int, tokens: list[dict]) -> Iterator[tuple]:
 
 
 def frequent_buckets(sets: DataFrame) -> DataFrame:
-    """Rows (bucket, doc, n) of the second index, for documents full of frequent tokens."""
-    tokens = sets.select("doc", "n", F.explode("tokens").alias("token"))
+    """Rows (bucket, doc, n) of the second index, for documents full of frequent tokens.
+
+    A set that is there twice counts as one, and sets that share an id stay apart.
+    """
+    tokens = sets.select("doc", "n", F.xxhash64("tokens").alias("set"), F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("df"))
-    ordered = (tokens.join(counts, "token").groupBy("doc", "n")
-               .agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("tokens")))
+    ordered = (tokens.join(counts, "token").groupBy("doc", "n", "set")
+               .agg(F.sort_array(F.collect_set(F.struct("df", "token"))).alias("tokens")).drop("set"))
     schema = pa.schema([("bucket", pa.int64()), ("doc", pa.int64()), ("n", pa.int64())])
     return _map_rows(ordered, _signatures, "bucket long, doc long, n long", schema).distinct()
 

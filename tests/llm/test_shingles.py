@@ -71,3 +71,9 @@ def test_components_of_paths(spark):
     links = [(i, i + 1) for i in range(20, 40)] + [(5, 9), (9, 7), (7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert found == {i: 20 for i in range(20, 41)} | {5: 5, 7: 5, 9: 5}
+
+
+def test_repeated_sets_keep_their_buckets(spark):
+    sets = spark.createDataFrame([(doc, 40, list(range(40))) for doc in range(20)], "doc long, n long, tokens array<long>")
+    once, twice = (set(map(tuple, shingles.frequent_buckets(s).collect())) for s in (sets, sets.union(sets)))
+    assert once and once == twice
