@@ -56,19 +56,18 @@ def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
 def merged_templates(texts: DataFrame, depth: int, similarity: float) -> DataFrame:
     """Rows (leaf, template, merged): the templates that belong to a leading one, and that one.
 
-    ``texts`` has (leaf, template, documents, text).  Two texts that agree in
+    ``texts`` has (leaf, template, documents, words).  Two texts that agree in
     all but m words have one of m + 1 parts in common, so a template only meets
     those in its buckets, one for each part.  In each round, the templates that
     come first in all their buckets lead; nothing before them could take them.
     """
-    words = F.split("text", " ")
-    parts = F.size(words) - F.ceil(similarity * F.size(words)) + 1
-    rest = F.greatest(F.size(words) - depth, F.lit(0))
+    parts = F.size("words") - F.ceil(similarity * F.size("words")) + 1
+    rest = F.greatest(F.size("words") - depth, F.lit(0))
     place = lambda k: F.floor(k * rest / parts).cast("int")
-    part = lambda k: F.xxhash64("leaf", k, F.slice(words, depth + 1 + place(k), place(k + 1) - place(k)))
+    part = lambda k: F.xxhash64("leaf", k, F.slice("words", depth + 1 + place(k), place(k + 1) - place(k)))
     entries = texts.select("leaf", "template", F.struct("documents", "template").alias("rank"),
                            F.explode(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), part)).alias("bucket"))
-    side = lambda name: texts.select("leaf", F.col("template").alias(name), F.split("text", " ").alias(f"{name}_words"))
+    side = lambda name: texts.select("leaf", F.col("template").alias(name), F.col("words").alias(f"{name}_words"))
     agree = F.size(F.filter(F.zip_with("member_words", "merged_words", lambda a, b: a == b), lambda same: same))
     found = None
     while True:
@@ -109,7 +108,8 @@ def recurring_lines(docs: DataFrame, depth: int = DEPTH,
     # Texts of the lines in leaves with more than one template.
     texts = (parsed.select("leaf", F.xxhash64("template").alias("hash"), F.col("template").alias("text")).join(several, "leaf")
              .dropDuplicates(["leaf", "hash"]).withColumnRenamed("hash", "template"))
-    texts = staged(texts.join(variants.select("leaf", "template", "documents"), ["leaf", "template"]), "templates")
+    texts = staged(texts.join(variants.select("leaf", "template", "documents"), ["leaf", "template"])
+                   .select("leaf", "template", "documents", F.split("text", " ").alias("words")), "templates")
     merged = merged_templates(texts, depth, similarity)
 
     named = variants.join(merged, ["leaf", "template"], "left").withColumn(
