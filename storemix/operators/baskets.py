@@ -47,16 +47,15 @@ BASKET_KEYS = ("customer_sale_date", "entity_number", "client_id", "customer_sal
                *TYPE_GRAIN)
 
 
-def basket_items(labelled_lines: DataFrame) -> DataFrame:
+def basket_items(labelled_lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row per date, store, customer, ticket and product type (with labels).
 
     ``labelled_lines`` are keyed lines with the display labels attached.
     Nulls group as equal values; a ticket whose lines carry two customer ids
-    gives two rows per type.
+    gives two rows per type.  ``also`` names further amounts to sum.
     """
     return (labelled_lines.groupBy(*BASKET_KEYS)
-            .agg(F.sum("ca_ttc").alias("ca_ttc"), F.sum("marge").alias("marge"),
-                 F.sum("ca_ht").alias("ca_ht"), F.sum("qte").alias("qte")))
+            .agg(*[F.sum(c).alias(c) for c in ("ca_ttc", "marge", "ca_ht", "qte", *also)]))
 
 
 def item_support(items: DataFrame, by: str | None = None,
@@ -277,39 +276,39 @@ def _store_pairs(items: DataFrame, antecedent: Sequence[str], consequent: Sequen
                                   F.col("nb_tickets_principal").cast("double")))
 
 
+def _ranked_rates(items: DataFrame, q: float, monthly: bool) -> DataFrame:
+    """Association rate of each store's pairs, with the store's rank among all stores.
+
+    A pair is ranked by its six type numbers, so the rows of a type with two
+    labels are ranked together.  Ties go to the lower store number, then to
+    the labels in order, nulls last.
+    """
+    group = ["mois", "entity_number"] if monthly else ["entity_number"]
+    rated = _store_pairs(items, TYPE_GRAIN, TYPE_GRAIN, TYPE_NUMBERS, q, (), monthly=monthly)
+    pair = [out_name(c, side) for side in ("principal", "associe") for c in TYPE_GRAIN]
+    ties = ["entity_number", *[F.col(c).asc_nulls_last() for c in pair if not c.startswith("num_")]]
+    ranked = Window.partitionBy(*group[:-1], *[c for c in pair if c.startswith("num_")])
+    return rated.select(*group, *pair, "nb_combinaisons",
+                        F.col("nb_tickets_principal").alias("nb_tickets_p"), "taux_asso",
+                        F.row_number().over(ranked.orderBy(F.col("taux_asso").desc(), *ties)).alias("rn_max"),
+                        F.row_number().over(ranked.orderBy(F.col("taux_asso").asc(), *ties)).alias("rn_min"))
+
+
 def store_association_rates(items: DataFrame, q: float = 0.2) -> DataFrame:
     """Per store and type pair: rate and the store's rank from best and worst.
 
     ``taux_asso`` = pair tickets / antecedent tickets in the store, for
-    antecedents at or above the store's percentile ``q``.  Ranks break ties
-    by the lower store number.
+    antecedents at or above the store's percentile ``q``.
     """
-    ante = ("product_department_number", "product_sub_department_number", *TYPE)
-    rated = _store_pairs(items, ante, TYPE, TYPE_NUMBERS, q, ())
-    pair_key = [out_name(c, "principal") for c in TYPE] + [out_name(c, "associe") for c in TYPE]
-    best = Window.partitionBy(*pair_key).orderBy(F.col("taux_asso").desc(), "entity_number")
-    worst = Window.partitionBy(*pair_key).orderBy(F.col("taux_asso").asc(), "entity_number")
-    return rated.select("entity_number", *pair_key, "nb_combinaisons",
-                        F.col("nb_tickets_principal").alias("nb_tickets_p"), "taux_asso",
-                        F.row_number().over(best).alias("rn_max"),
-                        F.row_number().over(worst).alias("rn_min"))
+    return _ranked_rates(items, q, monthly=False)
 
 
 def monthly_store_association_rates(items: DataFrame, q: float = 0.2) -> DataFrame:
-    """Per month, store and type pair: rate and the store's rank from best and worst.
+    """The rates and ranks of :func:`store_association_rates` within each month.
 
-    Support, percentile and pairs are those of one store and month.  Stores are
-    ranked per month and pair of type numbers; ties go to the lower store
-    number, then to the labels in order.
+    Support, percentile and pairs are those of one store and month.
     """
-    rated = _store_pairs(items, TYPE_GRAIN, TYPE_GRAIN, TYPE_NUMBERS, q, (), monthly=True)
-    pair = [out_name(c, side) for side in ("principal", "associe") for c in TYPE_GRAIN]
-    ties = ["entity_number", *[F.col(c).asc_nulls_last() for c in pair if not c.startswith("num_")]]
-    ranked = Window.partitionBy("mois", *[c for c in pair if c.startswith("num_")])
-    return rated.select("mois", "entity_number", *pair, "nb_combinaisons",
-                        F.col("nb_tickets_principal").alias("nb_tickets_p"), "taux_asso",
-                        F.row_number().over(ranked.orderBy(F.col("taux_asso").desc(), *ties)).alias("rn_max"),
-                        F.row_number().over(ranked.orderBy(F.col("taux_asso").asc(), *ties)).alias("rn_min"))
+    return _ranked_rates(items, q, monthly=True)
 
 
 def association_spread(items: DataFrame, antecedent: Sequence[str],

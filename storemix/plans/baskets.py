@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storemix.config import SALE_TRANSACTION_TYPES, AssociationParams, LineScope, association_scope
 from storemix.operators import baskets as ops
+from storemix.operators import itemsets
 from storemix.operators.tickets import attach_discounts, eligible_lines, identify_tickets
 from storemix.plans.inputs import display_labels
 from storemix.sources.sinks import cut_lineage
@@ -62,16 +63,14 @@ def basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basket_items_with_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Basket items with the discount attached to their lines, summed."""
+    """Basket items with the discounts attached to their lines, summed.
+
+    A discount total stands on every line of its article in the ticket, so an
+    article on two lines adds it twice.
+    """
     lines = attach_discounts(_scoped(spark, data_dir, association_scope()),
                              read_table(spark, data_dir, "ticket_discounts"))
-    keyed = _keyed(lines, extra=("mnt_rem",))
-    return (keyed.groupBy(*ops.BASKET_KEYS)
-            .agg(F.sum("ca_ttc").alias("ca_ttc"), F.sum("qte").alias("qte"),
-                 F.sum("mnt_rem").alias("mnt_rem"))
-            .select("customer_sale_date", "entity_number", "client_id", "customer_sale_id",
-                    "product_department_number", "product_sub_department_number",
-                    "product_type_number", "product_type_label", "ca_ttc", "qte", "mnt_rem"))
+    return ops.basket_items(_keyed(lines, extra=("mnt_rem",)), also=["mnt_rem"])
 
 
 def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,3 +162,8 @@ def subdepartment_association_spread(spark: SparkSession, data_dir: str,
     """Sub-department-to-sub-department associations with best and worst store."""
     return ops.subdepartment_spread(report_items(spark, data_dir), params.top_k,
                                     params.store_quantile)
+
+
+def frequent_type_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of two or more types that at least 0.5 % of the year's tickets hold together."""
+    return itemsets.frequent_type_sets(items(spark, data_dir))

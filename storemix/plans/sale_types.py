@@ -24,7 +24,7 @@ from storemix.operators import sale_types as st
 from storemix.operators.tickets import ticket_totals as ticket_totals_op
 from storemix.plans.inputs import keyed_lines
 from storemix.session import last_closed_day, run_date
-from storemix.sources.sinks import publish_table
+from storemix.sources.sinks import publish_table, staged
 from storemix.sources.tables import read_table
 
 STAGING_TABLE = {"marts_v1": "ticket_staging", "marts_v2": "ticket_staging_v2"}
@@ -53,20 +53,23 @@ def _attended(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _linked(spark: SparkSession, data_dir: str, scope: LineScope) -> tuple[DataFrame, DataFrame]:
     """Staging rows before regrouping, and those of them with an order number,
-    whose slip attributes are left out."""
+    whose slip attributes are left out.
+
+    The ordered rows are few.  They are written once, for all rows and for the
+    regrouping both need them.
+    """
     attended = _attended(spark, data_dir)
     ordered, loose = map(docs.ticket_article_totals, _lines_by_order(spark, data_dir, scope))
     orders = docs.attribute_orders(read_table(spark, data_dir, "order_lines"), attended)
     slips = docs.attribute_sales_slips(read_table(spark, data_dir, "sales_slips"), attended)
-    ordered = docs.link_orders(ordered, orders)
+    ordered = staged(docs.link_orders(ordered, orders), "ordered-rows")
     return docs.link_slips(ordered.unionByName(loose, allowMissingColumns=True), slips), ordered
 
 
 def regrouped_staging(spark: SparkSession, data_dir: str, scope: LineScope) -> DataFrame:
     """The linked staging rows after the one-hop regrouping, not published.
 
-    Only rows with an order number can draw others into their ticket, so the
-    regrouping computes that small part a second time instead of storing all rows.
+    Only rows with an order number can draw others into their ticket.
     """
     return docs.regroup_tickets(*_linked(spark, data_dir, scope))
 

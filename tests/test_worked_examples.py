@@ -169,3 +169,18 @@ def test_store_attractiveness(spark):
         "nb_tickets_autres_pros": 0, "ca_parts": M(50), "ca_pros": M(30), "ca_autres_pros": M(0),
         "nb_tickets_parts_nouveaux": 1, "nb_tickets_pros_nouveaux": 0, "nb_tickets_parts_anciens": 0,
         "nb_tickets_pros_anciens": 1}
+
+
+def test_ranks_join_the_labels_of_a_type_and_part_the_departments_of_a_number(spark):
+    """Type 10 has two labels in department 1, and department 4 has a type 10 of its own."""
+    def labelled(row, label):
+        return (*row[:9], label, *row[10:])
+
+    rows = [labelled(item("a", 10, store=7), "plain"), labelled(item("a", 10, store=7), "Plain wood"), item("a", 20, store=7),
+            item("b", 10, store=45), item("b", 20, store=45), item("c", 10, store=45),
+            item("d", 10, ray=4, store=45), item("d", 20, store=45)]
+    rates = baskets.store_association_rates(spark.createDataFrame(rows, ITEMS), q=0.0).where("num_type_associe = 20")
+    got = values(rates, "num_rayon_principal", "entity_number", "type_principal", "taux_asso", "rn_max", "rn_min")
+    assert got == sorted([(1, 7, "Plain wood", 1.0, 1, 2), (1, 7, "plain", 1.0, 2, 3), (1, 45, "1-10 - 10 - T10", 0.5, 3, 1),
+                          (4, 45, "4-10 - 10 - T10", 1.0, 1, 1)], key=repr)
+    assert len(rates.columns) == 18
