@@ -1,40 +1,21 @@
 """Plain-SQL statements of what some jobs compute, used to test the jobs.
 
-Each ``NAME.sql`` file beside the job modules states, as straightforward
-joins, correlated subqueries and aggregates over the source tables
-(registered as views under their own names), the rows the job of the same
-name returns.  They are written for DuckDB and run in the test suite as an
+Each ``NAME.sql`` file beside the job modules states the rows that the job of
+the same name returns, over the source tables registered as views under their
+own names.  They are written for DuckDB and run in the test suite as an
 independent check of the Spark plans.
-
-Files whose name starts with ``_`` are shared fragments (lists of common
-table expressions); a statement pulls one in with ``{include:NAME}`` and
-fills the fragment's ``{param}`` slots with ``-- set param = text`` lines.
 """
 
 from __future__ import annotations
 
-import re
 from importlib import resources
 
-_INCLUDE = re.compile(r"\{include:([A-Za-z0-9_]+)\}")
-_PARAM = re.compile(r"^--[ \t]*set[ \t]+([a-z_]+)[ \t]*=[ \t]*(.*)$", re.MULTILINE)
-_PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
-
-
-def _text(name: str, package: str) -> str:
-    return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
 
 def statement(name: str, package: str = __package__) -> str:
-    """Text of the SQL statement ``name`` of ``package`` with its fragments expanded."""
-    text = _text(name, package)
-    params = {k: v.strip() for k, v in _PARAM.findall(text)}
-    while _INCLUDE.search(text):
-        text = _INCLUDE.sub(lambda m: _text("_" + m.group(1), package).strip().rstrip(","), text)
-    return _PLACEHOLDER.sub(lambda m: params.get(m.group(1), m.group(0)), text)
+    """Text of the SQL statement ``name`` of ``package``."""
+    return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def names(package: str = __package__) -> list[str]:
     """Names of all statements shipped with ``package``."""
-    return sorted(p.name[:-4] for p in resources.files(package).iterdir()
-                  if p.name.endswith(".sql") and not p.name.startswith("_"))
+    return sorted(p.name[:-4] for p in resources.files(package).iterdir() if p.name.endswith(".sql"))

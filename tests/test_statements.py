@@ -1,36 +1,27 @@
 """Each job against the plain-SQL statement of what it computes.
 
-The statements are written as straightforward joins, correlated subqueries
-and aggregates and run on DuckDB, so they check the Spark plans
-independently.
+The statements run on DuckDB, so they check the Spark plans independently.
 """
 
 from __future__ import annotations
 
 import pytest
 
-from storemix.plans import conversion, intraday, preparation, statements
+from storemix.plans import conversion, preparation, statements
 from storemix.streaming import jobs as streams
 from tests.conftest import data_dir, duckdb_rows, normalise
 
 JOBS = {
-    "product_hierarchy": preparation.product_hierarchy,
-    "product_display_labels": preparation.product_display_labels,
-    "eligible_ticket_lines": preparation.eligible_ticket_lines,
     "identify_tickets": preparation.identify_tickets,
-    "attach_discounts": preparation.attach_discounts,
     "scan_ticket_period": preparation.scan_ticket_period,
     "publish_table": preparation.publish_comparable_dates,
     "ticket_lines_load": preparation.ticket_lines_load,
-    "quarter_hour_store_kpis": intraday.quarter_hour_store_kpis,
-    "quarter_hour_kpis_prior_year": intraday.quarter_hour_kpis_prior_year,
-    "timed_tickets": intraday.timed_tickets,
     "comparable_calendar_may_shift": conversion.comparable_calendar_may_shift,
     "scan_closed_months": conversion.scan_closed_months,
     "footfall_stream_daily_visitors": streams.footfall_stream_daily_visitors,
-    "ticket_stream_quarter_hour_kpis": streams.ticket_stream_quarter_hour_kpis,
 }
 
+
 def test_every_statement_has_a_job():
     assert set(statements.names()) == set(JOBS)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as M
 
-from storemix.config import LineScope
+from storemix.config import LineScope, association_scope, intraday_scope, marts_v1, marts_v2
 from storemix.operators import baskets, conversion, customers, documents, sale_types, tickets
 from tests.test_rules import ITEMS, KEYED, item, keyed_row
 
@@ -184,3 +184,34 @@ def test_ranks_join_the_labels_of_a_type_and_part_the_departments_of_a_number(sp
     assert got == sorted([(1, 7, "Plain wood", 1.0, 1, 2), (1, 7, "plain", 1.0, 2, 3), (1, 45, "1-10 - 10 - T10", 0.5, 3, 1),
                           (4, 45, "4-10 - 10 - T10", 1.0, 1, 1)], key=repr)
     assert len(rates.columns) == 18
+
+
+def test_scopes_of_till_lines(spark):
+    """Each line differs from a plain sale of 3 March 2025 in one column, which some scopes do not accept."""
+    plain = {c: 1 for c in tickets.LINE_COLUMNS} | {"dat_vte": D(2025, 3, 3), "num_art": 5, "num_ett": 45}
+    changes = {"plain": {}, "last year": {"dat_vte": D(2024, 12, 31)}, "before the marts": {"dat_vte": D(2021, 12, 31)},
+               "after the run": {"dat_vte": D(2025, 3, 21)}, "other unit": {"num_bu": 2}, "other store type": {"num_typett": None},
+               "ten types only": {"num_typtrn": 54, "dat_vte": D(2024, 5, 1)}, "no sale": {"num_typtrn": 3},
+               "left-out store": {"num_ett": 380}, "service": {"num_art": 9}, "no kind": {"num_art": 8},
+               "unknown article": {"num_art": 99}, "first department": {"num_art": 6}}
+    kinds = {"dat_vte": "date"}
+    lines = spark.createDataFrame([tuple((plain | change | {"num_tic": i}).values()) for i, change in enumerate(changes.values())],
+                                  ", ".join(f"{c} {kinds.get(c, 'bigint')}" for c in tickets.LINE_COLUMNS))
+    articles = spark.createDataFrame([(5, 2, 10, 10, 1, 0), (6, 1, 10, 10, 1, 0), (8, 2, 10, 10, 1, None), (9, 2, 10, 10, 1, 9)],
+                                     "num_art bigint, " + ", ".join(f"{c} bigint" for c in tickets.HIERARCHY_NUMBERS))
+    names = list(changes)
+    kept = lambda scope: {names[r.num_tic] for r in tickets.eligible_lines(lines, articles, scope).collect()}
+    run = D(2025, 3, 20)
+    marts = {"plain", "last year", "ten types only", "first department"}
+    assert kept(marts_v1(run)) == marts
+    assert kept(marts_v2(run)) == marts | {"service", "no kind", "unknown article"}
+    assert kept(association_scope()) == {"last year"}
+    assert kept(intraday_scope()) == {"plain", "left-out store"}
+
+
+def test_discounted_items_keep_every_column(spark):
+    """A discount total stands on both lines of its article, so the item has it twice."""
+    rows = [(*item("1", 10), M(3)), (*item("1", 10), M(3)), (*item("1", 20), None)]
+    got = baskets.basket_items(spark.createDataFrame(rows, ITEMS + ", mnt_rem decimal(28,2)"), also=["mnt_rem"])
+    assert values(got, "product_type_number", "ca_ttc", "mnt_rem") == [(10, M(2), M(6)), (20, M(1), None)]
+    assert got.columns == [*baskets.BASKET_KEYS, "ca_ttc", "marge", "ca_ht", "qte", "mnt_rem"]
