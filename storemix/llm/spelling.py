@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storemix.llm.staging import staged
+from storemix.llm.staging import record_batches, record_rows, staged
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: What parts the runs of letters that count as words.
@@ -115,19 +115,7 @@ def near_words(counts: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
                  .select(F.substring("marked", F.col("at"), F.col("size")).alias("rotation"), "n"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["rotation"].to_pylist(), batch["n"].to_pylist()))
-        found = []
-        for summary in scan_rotations(rows):
-            found.append(summary)
-            if len(found) == 10_000:
-                yield as_batch(found)
-                found = []
-        yield as_batch(found)
-
-    def as_batch(found: list) -> pa.RecordBatch:
-        columns = zip(*found) if found else [[]] * 4
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.string()))],
-                               names=["word", "near", "best_n", "best"])
+        return record_batches(scan_rotations(record_rows(batches)), NEAR)
 
     # All rotations of a group share at least as many letters as the shortest word has.
     near = (rotations.repartition(F.left("rotation", F.lit(min_length))).sortWithinPartitions("rotation").mapInArrow(scan, NEAR))
