@@ -67,6 +67,8 @@ CONVERSION_START = dt.date(2023, 1, 1)
 FRANCHISED_STORES = (290, 292, 293, 294, 295, 296, 297, 298, 380)
 ATTRACTIVENESS_START = dt.date(2023, 1, 1)
 ASSOCIATION_YEAR = 2024
+#: First and last day of the stored customer summaries.
+CUSTOMER_SUMMARY_PERIOD = (dt.date(2023, 1, 1), dt.date(2025, 3, 31))
 
 
 @dataclass(frozen=True)

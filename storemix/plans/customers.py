@@ -1,15 +1,19 @@
-"""Customer jobs: appointments that lead to orders, and customers who come back."""
+"""Customer jobs: appointments that lead to orders, who comes back, how many came and what they buy next."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storemix.config import marts_v1
-from storemix.operators import appointments, cohorts
+from storemix.config import CUSTOMER_SUMMARY_PERIOD, marts_v1
+from storemix.operators import appointments, cohorts, customer_counts, next_purchases
 from storemix.operators.tickets import eligible_lines, identify_tickets
+from storemix.plans.baskets import items
 from storemix.session import run_date
+from storemix.sources.sinks import publish_table, staged
 from storemix.sources.tables import read_table
 
+SUMMARY_TABLE = "store_day_customers"
+
 
 def appointment_sales_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and department: appointments, visits, orders within 180 days and their revenue."""
@@ -22,3 +26,14 @@ def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = eligible_lines(read_table(spark, data_dir, "ticket_lines"), read_table(spark, data_dir, "articles"),
                            marts_v1(run_date(spark)))
     return cohorts.customer_retention_cohorts(identify_tickets(lines))
+
+
+def customers_of_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a customer summary per store and day, and count customers of every span of months from it."""
+    summaries = customer_counts.store_day_summaries(read_table(spark, data_dir, "ticket_lines"), *CUSTOMER_SUMMARY_PERIOD)
+    return customer_counts.customers_of_any_period(publish_table(summaries, SUMMARY_TABLE), *CUSTOMER_SUMMARY_PERIOD)
+
+
+def next_type_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product type, the ten types that most of its buyers buy within 180 days."""
+    return next_purchases.next_type_purchases(staged(items(spark, data_dir), "basket-items"))

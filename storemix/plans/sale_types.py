@@ -35,13 +35,14 @@ def _scope(spark: SparkSession, version: int, end: dt.date | None = None) -> Lin
     return marts_v1(as_of) if version == 1 else marts_v2(as_of)
 
 
-def _lines_by_order(spark: SparkSession, data_dir: str, scope: LineScope) -> tuple[DataFrame, DataFrame]:
+def _lines_by_order(spark: SparkSession, data_dir: str, scope: LineScope,
+                    lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Keyed lines with an order number, less web pickups, and those without one.
 
     Most lines have no order number.  They can match no order, so they stay out
     of every join with orders.
     """
-    lines = keyed_lines(spark, data_dir, scope)
+    lines = keyed_lines(spark, data_dir, scope, lines=lines)
     return (docs.exclude_web_pickups(lines.where("num_cde is not null"), read_table(spark, data_dir, "order_lines")),
             lines.where("num_cde is null"))
 
@@ -51,7 +52,8 @@ def _attended(spark: SparkSession, data_dir: str) -> DataFrame:
                                       read_table(spark, data_dir, "appointment_departments"))
 
 
-def _linked(spark: SparkSession, data_dir: str, scope: LineScope) -> tuple[DataFrame, DataFrame]:
+def _linked(spark: SparkSession, data_dir: str, scope: LineScope,
+            lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Staging rows before regrouping, and those of them with an order number,
     whose slip attributes are left out.
 
@@ -59,19 +61,22 @@ def _linked(spark: SparkSession, data_dir: str, scope: LineScope) -> tuple[DataF
     regrouping both need them.
     """
     attended = _attended(spark, data_dir)
-    ordered, loose = map(docs.ticket_article_totals, _lines_by_order(spark, data_dir, scope))
+    ordered, loose = map(docs.ticket_article_totals, _lines_by_order(spark, data_dir, scope, lines))
     orders = docs.attribute_orders(read_table(spark, data_dir, "order_lines"), attended)
     slips = docs.attribute_sales_slips(read_table(spark, data_dir, "sales_slips"), attended)
     ordered = staged(docs.link_orders(ordered, orders), "ordered-rows")
     return docs.link_slips(ordered.unionByName(loose, allowMissingColumns=True), slips), ordered
 
 
-def regrouped_staging(spark: SparkSession, data_dir: str, scope: LineScope) -> DataFrame:
+def regrouped_staging(spark: SparkSession, data_dir: str, scope: LineScope,
+                      lines: DataFrame | None = None) -> DataFrame:
     """The linked staging rows after the one-hop regrouping, not published.
 
+    ``lines`` takes the place of the folder's till lines if given.
+
     Only rows with an order number can draw others into their ticket.
     """
-    return docs.regroup_tickets(*_linked(spark, data_dir, scope))
+    return docs.regroup_tickets(*_linked(spark, data_dir, scope, lines))
 
 
 def build_staging(spark: SparkSession, data_dir: str, scope: LineScope,

@@ -1,9 +1,9 @@
-"""Streaming versions of the daily visitors and quarter-hour KPI jobs.
+"""Streaming jobs: daily visitors, quarter-hour KPIs and till closings.
 
-Both read their fact table as a file stream and keep a Spark stateful
-aggregation whose state is checkpointed: on restart, Spark resumes from the
-last committed micro-batch, so no file is counted twice or lost, and the
-arrival order of files does not matter.
+All read their fact table as a file stream with a checkpoint: on restart, Spark
+resumes from the last committed micro-batch, so no file is counted twice or
+lost, and the arrival order of files does not matter.  The first two keep a
+stateful aggregation.
 
 * Visitors: the state is one running sum per store and day (bounded by
   stores x days, not by feed rows).  Late rows (up to weeks after their day)
@@ -12,31 +12,37 @@ arrival order of files does not matter.
   holds each ticket's running sums; the KPIs are re-derived from those
   totals at every micro-batch, so a ticket whose lines arrive apart is
   signed by its complete sum.
-
-Each micro-batch rewrites the result table from the complete aggregate, so
-replaying a batch after a failure gives the same table.  The checkpoint and
-the table live under the shared work folder, keyed by the source path, so
-two sources never share state.
+* Till closings: a stream that never ends would hold ever more tickets, so
+  nothing is kept in memory.  The tickets lie in a table parted by day; a
+  micro-batch reads, corrects and closes only the days of its own lines,
+  however late they come.
+
+Each micro-batch publishes its result anew, and readers see the newest complete
+one, so replaying a batch after a failure gives the same table.  Checkpoints
+and tables live under the shared work folder, keyed by the source path, so two
+sources never share state.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from storemix.config import IntradayParams, intraday_scope
 from storemix.functions import signed_count
-from storemix.operators import conversion, intraday
+from storemix.operators import closings, conversion, intraday
 from storemix.operators.products import product_hierarchy
 from storemix.operators.tickets import eligible_lines, identify_tickets
 from storemix.session import work_dir
+from storemix.sources.sinks import publish_table, read_partitions, read_published, replace_partitions, staged
 from storemix.sources.tables import SCHEMAS, read_table
 
 VISITORS_TABLE = "footfall_daily_visitors"
 KPI_TABLE = "ticket_quarter_hour_kpis"
+CLOSINGS_TABLE = "till_day_closings"
 
 
 def stream_location(data_dir: str, name: str) -> str:
@@ -44,37 +50,27 @@ def stream_location(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def _home(spark: SparkSession, job: str, source: str, params: object = "") -> str:
-    """Folder of a job's progress; each source and each set of parameters has its own."""
-    key = hashlib.sha1(f"{source}\n{params!r}".encode()).hexdigest()[:12]
-    return f"{work_dir(spark)}/streams/{job}_{key}"
-
+def _table(job: str, source: str, params: object = "") -> str:
+    """Name of a job's table; each source and each set of parameters has its own."""
+    return f"{job}_{hashlib.sha1(f'{source}\n{params!r}'.encode()).hexdigest()[:12]}"
 
-def _run(spark: SparkSession, aggregate: DataFrame, home: str, finish) -> DataFrame:
-    """Run ``aggregate`` over all available input, rewriting the table each batch."""
-    table = f"{home}/table"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(table)
-
-    query = (aggregate.writeStream.outputMode("complete")
-             .foreachBatch(write_batch)
-             .option("checkpointLocation", f"{home}/checkpoint")
-             .trigger(availableNow=True)
-             .start())
+def _run(stream: DataFrame, table: str, write_batch: Callable[[DataFrame, int], None], mode: str = "complete") -> None:
+    """Pass all input that has not been seen yet to ``write_batch``."""
+    query = (stream.writeStream.outputMode(mode).foreachBatch(write_batch)
+             .option("checkpointLocation", f"{work_dir(stream.sparkSession)}/streams/{table}/checkpoint")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not _exists(spark, table):
-        # No input yet: an empty table of the result's columns.
-        return spark.createDataFrame([], finish(aggregate).schema)
-    return spark.read.parquet(table)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _published(aggregate: DataFrame, table: str, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Publish ``finish`` of the complete aggregate after each micro-batch, and return the newest table."""
+    _run(aggregate, table, lambda batch, _: publish_table(finish(batch), table))
+    spark = aggregate.sparkSession
     try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
+        return read_published(spark, table)
+    except FileNotFoundError:  # no input yet
+        return spark.createDataFrame([], finish(aggregate).schema)
 
 
 def daily_visitors_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -88,7 +84,7 @@ def daily_visitors_stream(spark: SparkSession, source: str) -> DataFrame:
     daily = (typed.groupBy("count_date", "entity_number")
              .agg(F.sum(F.coalesce(F.col("enters"), F.lit(0))).cast("bigint")
                   .alias("nb_visiteurs")))
-    return _run(spark, daily, _home(spark, VISITORS_TABLE, source), lambda b: b)
+    return _published(daily, _table(VISITORS_TABLE, source))
 
 
 def quarter_hour_kpis_stream(spark: SparkSession, source: str, articles: DataFrame,
@@ -113,7 +109,33 @@ def quarter_hour_kpis_stream(spark: SparkSession, source: str, articles: DataFra
         signed = batch.withColumn("cpt_tic", signed_count("ca_ttc"))
         return intraday.quarter_hour_kpis(signed, params.minutes)
 
-    return _run(spark, tickets, _home(spark, KPI_TABLE, source, params), finish)
+    return _published(tickets, _table(KPI_TABLE, source, params), finish)
+
+
+def till_closings_stream(spark: SparkSession, source: str) -> DataFrame:
+    """Closing report per till and day from the till lines at ``source``, once every available file is processed."""
+    table = _table(CLOSINGS_TABLE, source)
+    tickets_table = f"{table}_tickets"
+
+    def close_days(lines: DataFrame, batch_id: int) -> None:
+        new = staged(closings.till_tickets(lines).withColumn("batch", F.lit(batch_id)), "till-tickets")
+        days = [r.dat_vte for r in new.select("dat_vte").distinct().collect()]
+        of_days = F.col("dat_vte").isin(days)
+        try:
+            # A batch that is replayed after a failure takes the place of its first attempt.
+            before = read_partitions(new.sparkSession, tickets_table).where(of_days & (F.col("batch") != batch_id))
+        except FileNotFoundError:
+            before = new.limit(0)
+        tickets = replace_partitions(new.unionByName(before).hint("rebalance", "dat_vte"), tickets_table, "dat_vte", days)
+        closed = closings.till_day_closings(tickets.where(of_days))
+        replace_partitions(closed.hint("rebalance", "dat_vte"), table, "dat_vte", days)
+
+    lines = spark.readStream.schema(SCHEMAS["ticket_lines"]).parquet(source)
+    _run(lines, table, close_days, mode="append")
+    try:
+        return read_partitions(spark, table)
+    except FileNotFoundError:  # no input yet
+        return closings.till_day_closings(closings.till_tickets(spark.createDataFrame([], SCHEMAS["ticket_lines"])))
 
 
 def footfall_stream_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +148,8 @@ def ticket_stream_quarter_hour_kpis(spark: SparkSession, data_dir: str) -> DataF
     return quarter_hour_kpis_stream(spark, stream_location(data_dir, "ticket_lines"),
                                     read_table(spark, data_dir, "articles"),
                                     read_table(spark, data_dir, "nomenclature_labels"))
+
+
+def till_day_closings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming till closings over the ``ticket_lines`` table of ``data_dir``."""
+    return till_closings_stream(spark, stream_location(data_dir, "ticket_lines"))

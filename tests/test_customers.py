@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import defaultdict
 from decimal import Decimal as M
+from statistics import median
 
-from storemix.operators import appointments, cohorts
-from tests.test_rules import KEYED, keyed_row
+from storemix.operators import appointments, cohorts, customer_counts, next_purchases
+from tests.test_rules import ITEMS, KEYED, item, keyed_row
 
 D = dt.date
 APPOINTMENTS = ("appointment_id bigint, customer_group_number bigint, appointment_begin_date date, "
@@ -69,3 +71,47 @@ def test_cohorts_keep_silent_months(spark):
     assert sorted(map(tuple, got.collect())) == [
         (january, 45, 0, 2, 2, 3, M(19), 1.0), (january, 45, 1, 2, 0, 0, M(0), 0.0), (january, 45, 2, 2, 1, 1, M(20), 0.5),
         (february, 45, 0, 1, 1, 1, M(0), 1.0), (february, 45, 1, 1, 0, 0, M(0), 0.0)]
+
+
+def test_customers_of_a_span_are_counted_once(spark):
+    """Customers 0-2999 come to store 45 in January and April; half of them also to store 50 in February."""
+    sales = [(45, D(2024, 1, 5), range(3000)), (45, D(2024, 4, 9), range(2000, 4000)), (50, D(2024, 2, 29), range(0, 3000, 2)),
+             (60, D(2023, 12, 31), range(5))]
+    lines = [(store, day, c, 1, 1) for store, day, clients in sales for c in clients]
+    lines += [(45, D(2024, 1, 5), None, 1, 1), (45, D(2024, 1, 5), 9999, 2, 1), (45, D(2024, 1, 5), 7, 1, 1)]
+    period = D(2024, 1, 1), D(2024, 4, 30)
+    got = customer_counts.customers_of_any_period(customer_counts.store_day_summaries(spark.createDataFrame(
+        lines, "num_ett long, dat_vte date, num_rgrpcli long, num_bu long, num_typett long"), *period), *period)
+    found = {(r.debut.month, r.fin.month, r.num_ett): r.nb_clients for r in got.collect()}
+    seen = {}
+    for first in range(1, 5):
+        for last in range(first, 5):
+            for store in (45, 50, None):
+                held = {c for s, day, clients in sales[:3] if store in (s, None) and first <= day.month <= last for c in clients}
+                if held:
+                    seen[first, last, store] = len(held)
+    assert found.keys() == seen.keys()
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in seen.items())
+    assert {r.fin for r in got.where("debut = '2024-02-01'").collect()} == {D(2024, 2, 29), D(2024, 3, 31), D(2024, 4, 30)}
+
+
+def test_next_purchases_equal_a_search_of_all_days(spark):
+    rng = random.Random(9)
+    bought = defaultdict(set)
+    for _ in range(700):
+        bought[rng.randrange(25), rng.choice([10, 20, 30, 40, 50])].add(D(2023, 12, 1) + dt.timedelta(rng.randrange(500)))
+    rows = [(day, *item(f"{c}-{day}", typ, client=c)[1:]) for (c, typ), days in bought.items() for day in days]
+    # Returns, strangers and repeats change nothing.
+    rows += [rows[0], (*item("x", 10, client=None),), (*item("y", 60, client=1)[:-1], M(-1))]
+    want = []
+    for a in (10, 20, 30, 40, 50):
+        pairs = []
+        for b in {10, 20, 30, 40, 50} - {a}:
+            gaps = [min((n for n in ((y - x).days for x in bought[c, a] for y in bought[c, b]) if 1 <= n <= 180), default=None)
+                    for c in range(25)]
+            gaps = [g for g in gaps if g]
+            pairs.append((-len(gaps), b, median(gaps)))
+        buyers = sum(bool(bought[c, a]) for c in range(25))
+        want += [(1, 10, a, 1, 10, b, buyers, -n, -n / buyers, gap, rn) for rn, (n, b, gap) in enumerate(sorted(pairs)[:3], 1)]
+    got = next_purchases.next_type_purchases(spark.createDataFrame(rows, ITEMS), k=3)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
