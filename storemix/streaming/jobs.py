@@ -13,8 +13,8 @@ stateful aggregation.
   totals at every micro-batch, so a ticket whose lines arrive apart is
   signed by its complete sum.
 * Till closings: a stream that never ends would hold ever more tickets, so
-  nothing is kept in memory.  The tickets lie in a table parted by day; a
-  micro-batch reads, corrects and closes only the days of its own lines,
+  nothing is kept in memory.  The tickets lie in a table parted by week; a
+  micro-batch reads, corrects and closes only the weeks of its own lines,
   however late they come.
 
 Each micro-batch publishes its result anew, and readers see the newest complete
@@ -117,23 +117,25 @@ def till_closings_stream(spark: SparkSession, source: str) -> DataFrame:
     table = _table(CLOSINGS_TABLE, source)
     tickets_table = f"{table}_tickets"
 
-    def close_days(lines: DataFrame, batch_id: int) -> None:
-        new = staged(closings.till_tickets(lines).withColumn("batch", F.lit(batch_id)), "till-tickets")
-        days = [r.dat_vte for r in new.select("dat_vte").distinct().collect()]
-        of_days = F.col("dat_vte").isin(days)
+    week = F.trunc("dat_vte", "week")
+
+    def close_weeks(lines: DataFrame, batch_id: int) -> None:
+        new = staged(closings.till_tickets(lines).withColumn("batch", F.lit(batch_id)).withColumn("semaine", week), "till-tickets")
+        weeks = [r.semaine for r in new.select("semaine").distinct().collect()]
+        touched = F.col("semaine").isin(weeks)
         try:
             # A batch that is replayed after a failure takes the place of its first attempt.
-            before = read_partitions(new.sparkSession, tickets_table).where(of_days & (F.col("batch") != batch_id))
+            before = read_partitions(new.sparkSession, tickets_table).where(touched & (F.col("batch") != batch_id))
         except FileNotFoundError:
             before = new.limit(0)
-        tickets = replace_partitions(new.unionByName(before).hint("rebalance", "dat_vte"), tickets_table, "dat_vte", days)
-        closed = closings.till_day_closings(tickets.where(of_days))
-        replace_partitions(closed.hint("rebalance", "dat_vte"), table, "dat_vte", days)
+        tickets = replace_partitions(new.unionByName(before).hint("rebalance", "semaine"), tickets_table, "semaine", weeks)
+        closed = closings.till_day_closings(tickets.where(touched)).withColumn("semaine", week)
+        replace_partitions(closed.hint("rebalance", "semaine"), table, "semaine", weeks)
 
     lines = spark.readStream.schema(SCHEMAS["ticket_lines"]).parquet(source)
-    _run(lines, table, close_days, mode="append")
+    _run(lines, table, close_weeks, mode="append")
     try:
-        return read_partitions(spark, table)
+        return read_partitions(spark, table).drop("semaine")
     except FileNotFoundError:  # no input yet
         return closings.till_day_closings(closings.till_tickets(spark.createDataFrame([], SCHEMAS["ticket_lines"])))
 

@@ -72,7 +72,7 @@ def test_closings_of_one_day(spark):
         (3, 4, 1, M(-14), "09:00:00", "12:00:01", 9871), (4, 2, 0, M(4), "23:59:59", "23:59:59", 0), (None, 1, 0, None, None, None, None)]
 
 
-def test_late_lines_correct_closed_days_and_leave_the_others(spark):
+def test_late_lines_correct_closed_days_and_leave_other_weeks(spark):
     lines = read_table(spark, data_dir("odd"), "ticket_lines").where("dat_vte >= '2025-02-15'")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = root + "/*/*.parquet"
@@ -84,5 +84,5 @@ def test_late_lines_correct_closed_days_and_leave_the_others(spark):
     got = jobs.till_closings_stream(spark, source)
     want = normalise(closings.till_day_closings(closings.till_tickets(lines)).collect())
     assert want and normalise(got.collect()) == want
-    assert {f.split("dat_vte=")[1][:10] for f in files - set(got.inputFiles())} == {"2025-02-20"}
+    assert {f.split("semaine=")[1][:10] for f in files - set(got.inputFiles())} == {"2025-02-17"}
     assert normalise(jobs.till_closings_stream(spark, source).collect()) == want
