@@ -24,7 +24,7 @@ from storemix.operators import sale_types as st
 from storemix.operators.tickets import ticket_totals as ticket_totals_op
 from storemix.plans.inputs import keyed_lines
 from storemix.session import last_closed_day, run_date
-from storemix.sources.sinks import publish_table, staged
+from storemix.sources.sinks import publish_bucketed, publish_table, staged
 from storemix.sources.tables import read_table
 
 STAGING_TABLE = {"marts_v1": "ticket_staging", "marts_v2": "ticket_staging_v2"}
@@ -151,6 +151,15 @@ def ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticket_totals_op(keyed_lines(spark, data_dir, _scope(spark, 1)))
 
 
+def bucketed_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the till lines in buckets of whole tickets and sum the tickets without a shuffle.
+
+    Further reports per ticket can read the same buckets.
+    """
+    lines = keyed_lines(spark, data_dir, _scope(spark, 1))
+    return ticket_totals_op(publish_bucketed(lines, "till_lines_by_ticket", ["customer_sale_id"]))
+
+
 def department_ticket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticket and department sums, sign and distinct articles (v1 scope)."""
     return ticket_totals_op(keyed_lines(spark, data_dir, _scope(spark, 1)), by=["num_ray"])

@@ -105,6 +105,23 @@ def read_partitions(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.schema(schema).option("basePath", f"{path}/parts").parquet(*folders).select(*schema.names)
 
 
+def publish_bucketed(df: DataFrame, name: str, by: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Write ``df`` in buckets of equal ``by`` values and return the table, which Spark reads bucket by bucket.
+
+    Jobs that group or join on ``by`` then need no shuffle, however often they
+    run.  ``buckets`` defaults to the session's shuffle partitions.  Every call
+    writes a table of its own, which the session's catalog keeps as ``name``
+    and the run.
+    """
+    spark, run = df.sparkSession, _new_run()
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{run.replace('-', '_')}"
+    # Dealt out beforehand by the same hash, each bucket is one file.
+    (df.repartition(count, *by).write.bucketBy(count, *by).format("parquet")
+     .option("path", f"{table_path(spark, name)}/buckets/{run}").saveAsTable(table))
+    return spark.table(table)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a new folder on the cluster's shared storage and read back.
 

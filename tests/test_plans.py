@@ -9,7 +9,7 @@ from storemix.plans import baskets, conversion, intraday, sale_types
 from storemix.plans.sale_types import build_staging, department_mart, store_mart, subdepartment_mart
 from storemix.config import marts_v1
 from storemix.session import run_date
-from tests.conftest import data_dir
+from tests.conftest import data_dir, normalise
 
 PLANNED = {
     "quarter_hour_store_kpis": intraday.quarter_hour_store_kpis,
@@ -80,6 +80,12 @@ def test_pair_counts_are_symmetric_and_rates_are_fractions(spark):
     assert rates.where((F.col("taux_asso") <= 0) | (F.col("taux_asso") > 1)).count() == 0
 
 
+def test_bucketed_lines_are_summed_per_ticket_without_a_shuffle(spark, capsys):
+    bucketed = sale_types.bucketed_ticket_totals(spark, data_dir("odd"))
+    assert "Exchange" not in plan_text(bucketed, capsys)
+    assert normalise(bucketed.collect()) == normalise(sale_types.ticket_totals(spark, data_dir("odd")).collect())
+
+
 def test_mart_groups_tickets_only_after_summing_lines_per_article(spark, capsys):
     staged = build_staging(spark, data_dir("sf0.001"), marts_v1(run_date(spark)),
                            "staging_plan_probe")
