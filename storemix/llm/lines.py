@@ -2,12 +2,16 @@
 
 Boilerplate often differs only in a number, a date or a name.  A line is
 parsed to a fixed depth: its number of words, then its leading words with
-numbers generalised.  The leaf reached holds the templates of such lines.  The
-template found in most documents leads, and those that agree with it in most
-words belong to it; of the others, the next one leads, until every template
-leads or belongs to one.  A template recurs when several documents hold it.  Its first document keeps it, so
-no content is lost altogether, and every later document drops it.  Very short
-lines are often alike by chance, so they need one document more.
+numbers generalised.  The leaf reached holds the templates of such lines.  A
+template that agrees in most words with one found in more documents belongs to
+the same group.
+
+Whatever recurs stays in its first document and leaves the later ones.  The more
+a line can differ from the one that stays, the more evidence is asked that it is
+boilerplate and no sentence of its own: the bytes that its copies have in
+common, added up over all documents, must reach a limit, which is low for
+exact copies, higher where numbers differ and highest where words do.  So two
+short statements that differ in their last word are both kept.
 
 All steps are DataFrame functions.
 """
@@ -17,16 +21,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storemix.llm.graphs import connected_components
 from storemix.llm.staging import read_table, staged, text_or_empty
 
-#: Templates of fewer bytes need one document more.  Bytes, because not every script has spaces between words.
-SHORT_BYTES = 16
+#: Common bytes, over all documents, from which lines recur: equal lines, lines whose numbers differ, lines
+#: whose words differ.  Bytes, because not every script has spaces between words.
+EQUAL_BYTES, NUMBER_BYTES, WORD_BYTES = 32, 100, 250
 #: Leading words on the path to a leaf.
 DEPTH = 4
 #: Share of words in which a line must agree with a leading template of its leaf.
 SIMILARITY = 0.8
-#: Documents that must hold a template before it counts as recurring.
-MIN_DOCUMENTS = 2
 #: Stands for a variable field in a template.
 FIELD = "<*>"
 
@@ -53,78 +57,73 @@ def parse_lines(docs: DataFrame, depth: int) -> DataFrame:
                                            F.substring_index("template", " ", depth))))
 
 
-def merged_templates(texts: DataFrame, depth: int, similarity: float) -> DataFrame:
-    """Rows (leaf, template, merged): the templates that belong to a leading one, and that one.
+def merged_templates(templates: DataFrame, depth: int, similarity: float) -> DataFrame:
+    """Links (a, b) between templates of one leaf that agree in enough words.
 
-    ``texts`` has (leaf, template, documents, words).  Two texts that agree in
-    all but m words have one of m + 1 parts in common, so a template only meets
-    those in its buckets, one for each part.  In each round, the templates that
-    come first in all their buckets lead; nothing before them could take them.
+    ``templates`` has (leaf, template, documents, words), with a small hash for
+    each word.  Two templates that agree in all but m words have one of m + 1
+    parts in common, so a template only meets those in its buckets, one for
+    each part.  There, all compare with the one found in most documents.  Those
+    that differ from it meet again without it, until no bucket has two left.
     """
     parts = F.size("words") - F.ceil(similarity * F.size("words")) + 1
     rest = F.greatest(F.size("words") - depth, F.lit(0))
     place = lambda k: F.floor(k * rest / parts).cast("int")
     part = lambda k: F.xxhash64("leaf", k, F.slice("words", depth + 1 + place(k), place(k + 1) - place(k)))
-    entries = texts.select("leaf", "template", F.struct("documents", "template").alias("rank"),
-                           F.explode(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), part)).alias("bucket"))
-    side = lambda name: texts.select("leaf", F.col("template").alias(name), F.col("words").alias(f"{name}_words"))
-    agree = F.size(F.filter(F.zip_with("member_words", "merged_words", lambda a, b: a == b), lambda same: same))
-    found = None
+    entries = templates.select("template", F.struct("documents", "template").alias("rank"),
+                               F.explode(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), part)).alias("bucket"))
+    side = lambda name: templates.select(F.col("template").alias(name), F.col("words").alias(f"{name}_words"))
+    agree = F.size(F.filter(F.zip_with("a_words", "b_words", lambda a, b: a == b), lambda same: same))
+    links = None
     while True:
         # A template alone in a bucket meets nothing there.
         tops = entries.groupBy("bucket").agg(F.max("rank").alias("top"), F.count("*").alias("n")).where("n > 1")
-        entries = staged(entries.join(tops.drop("n"), "bucket"), "entries")
-        if entries.isEmpty():
-            return found if found is not None else texts.select("leaf", "template", F.col("template").alias("merged")).limit(0)
-        leaders = staged(entries.groupBy("leaf", "template").agg(F.min(F.col("rank") == F.col("top")).alias("leads"))
-                         .where("leads").select("leaf", F.col("template").alias("merged")), "leaders")
-        met = (entries.where("rank != top").select("leaf", F.col("template").alias("member"), F.col("top.template").alias("merged"))
-               .distinct().join(leaders, ["leaf", "merged"]))
-        taken = staged(met.join(side("member"), ["leaf", "member"]).join(side("merged"), ["leaf", "merged"])
-                       .where(agree >= similarity * F.size("merged_words"))
-                       .groupBy("leaf", F.col("member").alias("template")).agg(F.max("merged").alias("merged")), "taken")
-        found = taken if found is None else found.union(taken)
-        settled = leaders.select("leaf", F.col("merged").alias("template")).union(taken.select("leaf", "template"))
-        entries = entries.drop("top").join(settled, ["leaf", "template"], "left_anti")
-
-
-def recurring_lines(docs: DataFrame, depth: int = DEPTH,
-                    similarity: float = SIMILARITY, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+        entries = staged(entries.join(tops.drop("n"), "bucket").where("rank != top"), "entries")
+        if links is not None and entries.isEmpty():
+            return links
+        met = entries.select(F.col("template").alias("a"), F.col("top.template").alias("b")).distinct()
+        found = staged(met.join(side("a"), "a").join(side("b"), "b").where(agree >= similarity * F.size("b_words"))
+                       .select("a", "b"), "similar")
+        links = found if links is None else links.union(found)
+        entries = entries.drop("top").join(found.select(F.col("a").alias("template")), "template", "left_anti")
+
+
+def recurring_lines(docs: DataFrame, depth: int = DEPTH, similarity: float = SIMILARITY) -> DataFrame:
     """Rows (owner, line_hash): the lines that each document has to drop.
 
-    Hashes travel instead of texts.  Only leaves that several documents reach
-    have their texts compared.
+    Hashes travel instead of texts: of each line and template and, in leaves
+    where templates could be merged, two bytes for each word.
     """
     parsed = parse_lines(docs, depth)
-    keys = staged(parsed.select("owner", "leaf", F.xxhash64("template").alias("template"),
-                                (F.octet_length("template") < SHORT_BYTES).cast("int").alias("short"),
-                                F.xxhash64("line").alias("line_hash")), "lines")
-    variants = staged(
-        keys.groupBy("leaf", "template", "short", "owner").agg(F.count("*")).groupBy("leaf", "template", "short").agg(
-            F.count("*").alias("documents"), F.min("owner").alias("first")), "variants")
-    several = staged(variants.groupBy("leaf").agg(F.count("*").alias("variants"), F.sum("documents").alias("documents"))
-                     .where((F.col("variants") > 1) & (F.col("documents") >= min_documents)).select("leaf"), "leaves")
-
-    # Texts of the lines in leaves with more than one template.
-    texts = (parsed.select("leaf", F.xxhash64("template").alias("hash"), F.col("template").alias("text")).join(several, "leaf")
-             .dropDuplicates(["leaf", "hash"]).withColumnRenamed("hash", "template"))
-    texts = staged(texts.join(variants.select("leaf", "template", "documents"), ["leaf", "template"])
-                   .select("leaf", "template", "documents", F.split("text", " ").alias("words")), "templates")
-    merged = merged_templates(texts, depth, similarity)
-
-    named = variants.join(merged, ["leaf", "template"], "left").withColumn(
-        "group", F.coalesce("merged", "template"))
-    groups = named.groupBy("leaf", "group").agg(
-        F.sum("documents").alias("documents"), F.min("first").alias("first"), F.min("short").alias("short"))
-    dropped = (named.select("leaf", "template", "group")
-               .join(groups.where(F.col("documents") >= min_documents + F.col("short")), ["leaf", "group"])
-               .select("leaf", "template", F.col("first").alias("keeper")))
-    return (keys.join(dropped, ["leaf", "template"]).where(F.col("owner") > F.col("keeper"))
-            .select("owner", "line_hash").distinct())
-
-
-def drop_recurring_lines(docs: DataFrame, depth: int = DEPTH,
-                         similarity: float = SIMILARITY, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    name = F.xxhash64("leaf", "template").alias("template")
+    common = F.octet_length(F.replace("template", F.lit(FIELD)))
+    keys = staged(parsed.select("owner", "leaf", name, common.alias("bytes"), F.xxhash64("line").alias("line_hash")), "lines")
+    templates = staged(
+        keys.groupBy("leaf", "template", "bytes", "owner").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high"))
+        .groupBy("leaf", "template", "bytes").agg(F.count("*").alias("documents"), F.min("owner").alias("first"),
+                                                  (F.min("low") != F.max("high")).alias("varied")), "templates")
+    several = staged(templates.groupBy("leaf").agg(F.count("*").alias("n"), (F.sum("documents") * F.max("bytes")).alias("common"))
+                     .where((F.col("n") > 1) & (F.col("common") >= WORD_BYTES)).select("leaf"), "leaves")
+    word = lambda w: F.shiftright(F.xxhash64(w), 48).cast("short")
+    worded = (parsed.select("leaf", name, F.transform(F.split("template", " "), word).alias("words")).join(several, "leaf")
+              .dropDuplicates(["template"]))
+    worded = staged(worded.join(templates.select("template", "documents"), "template"), "worded")
+
+    groups = connected_components(merged_templates(worded, depth, similarity)).withColumnRenamed("node", "template")
+    # A document counts once for its group, however many of its lines belong there.
+    merged = staged(groups.join(keys, "template").groupBy("component", "owner").agg(F.min("bytes").alias("bytes"))
+                    .groupBy("component").agg((F.count("*") * F.min("bytes")).alias("common"), F.count("*").alias("documents"),
+                                              F.min("owner").alias("group_first"))
+                    .where((F.col("common") >= WORD_BYTES) & (F.col("documents") > 1))
+                    .join(groups, "component").select("template", "group_first"), "merged")
+    enough = F.when(F.col("varied"), NUMBER_BYTES).otherwise(EQUAL_BYTES)
+    alone = F.when((F.col("documents") > 1) & (F.col("documents") * F.col("bytes") >= enough), F.col("first"))
+    dropped = (templates.where("documents > 1").join(merged, "template", "full")
+               .select("template", F.coalesce("group_first", alone).alias("keeper")).where("keeper is not null"))
+    return keys.join(dropped, "template").where("owner > keeper").select("owner", "line_hash").distinct()
+
+
+def drop_recurring_lines(docs: DataFrame, depth: int = DEPTH, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without the lines that an earlier document holds, and ``n_dropped_lines``.
 
     "Earlier" means a smaller ``doc_id``.  Null and empty texts, and texts
@@ -133,9 +132,9 @@ def drop_recurring_lines(docs: DataFrame, depth: int = DEPTH,
     ``n_chars`` follows the text where it is present.
     """
     docs = docs.drop("n_dropped_lines")
-    dropped = (recurring_lines(docs, depth, similarity, min_documents)
-               .groupBy("owner").agg(F.collect_list("line_hash").alias("_dropped")))
-    joined = docs.join(dropped, F.coalesce("doc_id", F.lit(LAST_ID)) == F.col("owner"), "left")
+    dropped = (recurring_lines(docs, depth, similarity)
+               .groupBy(F.col("owner").alias("_owner")).agg(F.collect_list("line_hash").alias("_dropped")))
+    joined = docs.join(dropped, F.coalesce("doc_id", F.lit(LAST_ID)) == F.col("_owner"), "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("_dropped", F.xxhash64(x)))
     changed = F.col("_dropped").isNotNull() & F.col("text").isNotNull()

@@ -1,5 +1,7 @@
 """Recurring lines leave every document but their first."""
 
+import random
+
 from storemix.llm import lines
 from tests.llm.helpers import documents, save_documents
 
@@ -41,14 +43,45 @@ def test_every_template_of_a_leaf_can_lead(spark):
 def test_short_lines_and_lines_without_spaces(spark):
     chinese = "本网站的所有内容均受版权保护未经许可不得转载"
     docs = documents(spark, [f"All rights reserved.\n{chinese}\n1995", "one\nAll rights reserved.\n\nPage 3\n1996",
-                             f"{chinese}\ntwo\n \nPage 4\n1997", "three\n\nPage 5"])
+                             f"{chinese}\ntwo\n \nPage 4\n1997", *(f"{chr(97 + k) * 3}\n\nPage {k}" for k in range(5, 30))])
+    got = texts(lines.drop_recurring_lines(docs).collect())
+    assert [got[i] for i in range(4)] == [f"All rights reserved.\n{chinese}\n1995", "one\n\nPage 3\n1996", "two\n \n1997", "fff\n"]
+
+
+def test_statements_of_their_own_stay(spark):
+    """Two documents are no evidence that a differing word or number is a mere field; a long notice is."""
+    pairs = [("The capital of France is Paris", "The capital of France is Lyon"), ("My answer to this is no", "My answer to this is yes"),
+             ("Water boils at 100 degrees", "Water boils at 212 degrees")]
+    dated = "This notice was last changed on {} and holds for all visitors of the site"
+    docs = documents(spark, ["\n".join(p[side] for p in pairs) + "\n" + dated.format(day) for side, day in enumerate(["2024-01-05", "2023-11-30"])])
     got = texts(lines.drop_recurring_lines(docs).collect())
-    assert got == {0: f"All rights reserved.\n{chinese}\n1995", 1: "one\n\nPage 3\n1996", 2: "two\n \n1997", 3: "three\n"}
+    assert got[0] == docs.first().text and got[1] == "\n".join(p[1] for p in pairs)
+
+
+def similar(a, b):
+    return len(a) == len(b) and a[:4] == b[:4] and sum(x == y for x, y in zip(a, b)) >= 0.8 * len(a)
+
+
+def test_dropped_lines_equal_a_comparison_of_all_lines(spark):
+    """Long made-up lines, some exact copies, some with a word changed, so that any two documents are evidence enough."""
+    rng = random.Random(4)
+    bases = [[f"{rng.choice('abcd')}start", *(f"{chr(97 + f)}word{rng.choice('klmnopqrst')}" for _ in range(39))] for f in range(12)]
+    told = []
+    for doc in range(60):
+        words = list(rng.choice(bases))
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            words[rng.randrange(4, 40)] = f"other{rng.choice('klmnopqrst')}"
+        told.append(words)
+    group = list(range(60))  # smallest document that similar lines lead to
+    for _ in range(60):
+        group = [min(group[b] for b in range(60) if similar(told[a], told[b])) for a in range(60)]
+    got = texts(lines.drop_recurring_lines(documents(spark, [" ".join(w) for w in told])).collect())
+    assert {i for i, text in got.items() if text} == set(group)
 
 
 def test_odd_rows(spark):
     docs = documents(spark, [PASSAGE, PASSAGE, PASSAGE, None], ids=[3, 3, None, None]).selectExpr(
-        "*", "1 as leaf", "2 as owner_", "'x' as n_dropped_lines")
+        "*", "1 as leaf", "2 as owner", "'x' as n_dropped_lines")
     rows = lines.drop_recurring_lines(docs).collect()
     assert sorted((r.doc_id or -1, r.text or "") for r in rows) == [(-1, ""), (-1, ""), (3, PASSAGE), (3, PASSAGE)]
     assert all(r.n_chars in (None, len(r.text or "")) for r in rows)
