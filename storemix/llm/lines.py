@@ -102,12 +102,12 @@ def recurring_lines(docs: DataFrame, depth: int = DEPTH, similarity: float = SIM
         keys.groupBy("leaf", "template", "bytes", "owner").agg(F.min("line_hash").alias("low"), F.max("line_hash").alias("high"))
         .groupBy("leaf", "template", "bytes").agg(F.count("*").alias("documents"), F.min("owner").alias("first"),
                                                   (F.min("low") != F.max("high")).alias("varied")), "templates")
-    several = staged(templates.groupBy("leaf").agg(F.count("*").alias("n"), (F.sum("documents") * F.max("bytes")).alias("common"))
-                     .where((F.col("n") > 1) & (F.col("common") >= WORD_BYTES)).select("leaf"), "leaves")
+    several = (templates.groupBy("leaf").agg(F.count("*").alias("n"), (F.sum("documents") * F.max("bytes")).alias("common"))
+               .where((F.col("n") > 1) & (F.col("common") >= WORD_BYTES)).select("leaf"))
+    candidates = templates.join(several, "leaf", "left_semi").select("template", "documents")
     word = lambda w: F.shiftright(F.xxhash64(w), 48).cast("short")
-    worded = (parsed.select("leaf", name, F.transform(F.split("template", " "), word).alias("words")).join(several, "leaf")
-              .dropDuplicates(["template"]))
-    worded = staged(worded.join(templates.select("template", "documents"), "template"), "worded")
+    worded = staged(parsed.select("leaf", name, F.transform(F.split("template", " "), word).alias("words"))
+                    .dropDuplicates(["template"]).join(candidates, "template"), "worded")
 
     groups = connected_components(merged_templates(worded, depth, similarity)).withColumnRenamed("node", "template")
     # A document counts once for its group, however many of its lines belong there.

@@ -326,7 +326,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of linked ones, the one with the smallest id."""
-    linked = link_documents(docs).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    linked = link_documents(docs.select("doc_id", "text")).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
     return docs.join(linked, F.col("doc_id") == F.col("_copy"), "left_anti")
 
 

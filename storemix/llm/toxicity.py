@@ -14,6 +14,7 @@ the result is the same as stepping through the whole text.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemix.llm.staging import read_table, text_or_empty
+from storemix.llm.staging import read_table, record_rows, text_or_empty
 
 #: Labelled documents that the model is fitted on, at most.
 TRAINING_DOCUMENTS = 8000
@@ -173,13 +174,13 @@ def _calibrate(model: ToxicityModel, texts: Sequence[str], toxic: np.ndarray) ->
     return float(weight[0]), float(weight[1])
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> list[tuple[str, int]]:
-    """Up to ``limit`` labelled texts, in a fixed pseudo-random order of their ids."""
+def training_sample(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """Rows (text, toxic) of up to ``limit`` labelled texts, in a fixed pseudo-random order of their ids."""
     marked = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     # The chosen ids are at most ``limit`` rows, so they can go to every task.
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic").where("text is not null")
-    return [(r["text"], r["toxic"]) for r in rows.limit(limit).collect()]
+    texts = docs.select("doc_id", "text").where("text is not null")
+    return texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").limit(limit)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -212,15 +213,25 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fitted_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """The model fitted on labelled documents that are not held out."""
+    """The model fitted on labelled documents that are not held out.
+
+    One task holds the bounded sample and fits it; only the model comes back.
+    """
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(record_rows(batches))
+        model = fit_toxicity([text for text, _ in rows], [toxic for _, toxic in rows])
+        yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
     sample = training_sample(docs, labels.where(~held_out(F.col("doc_id"))))
-    return fit_toxicity([t for t, _ in sample], [y for _, y in sample])
+    fitted = sample.repartition(1).mapInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit_toxicity([], [])
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more."""
-    scored = score_toxicity(docs, fitted_model(docs, labels))
-    return scored.where(F.col("toxicity") < threshold).select(*docs.columns)
+    # The rows travel as one column, so that their own columns may have any name.
+    scored = score_toxicity(docs.select("text", F.struct("*").alias("_row")), fitted_model(docs, labels))
+    return scored.where(F.col("toxicity") < threshold).select("_row.*")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,7 +62,7 @@ def test_candidates_without_a_round_are_compared_in_blocks(spark, tmp_path, monk
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{k}" for k in range(50))
     docs = documents(spark, [text, text + " end", "other words stand here now", None, None, text],
-                     ids=[7, 3, 5, 8, None, None]).selectExpr("*", "1 as n", "2 as token")
+                     ids=[7, 3, 5, 8, None, None]).selectExpr("*", "1 as n", "2 as token", "3 as a")
     assert sorted((r.doc_id or 0) for r in shingles.drop_near_copies(docs).collect()) == [0, 0, 3, 5, 8]
     assert shingles.drop_near_copies(docs.limit(0)).count() == 0
 

@@ -64,3 +64,5 @@ def test_without_usable_labels(spark, labels):
     model = toxicity.fitted_model(docs.drop("toxic"), labels)
     assert [0 <= r.toxicity <= 1 for r in toxicity.score_toxicity(docs, model).collect()] == [True, True]
     assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+    kept = toxicity.drop_toxic(docs, labels, threshold=1.1).collect()
+    assert [tuple(r)[-2:] for r in kept] == [("x", 1)] * 2 and kept[0].asDict().keys() == set(docs.columns)
