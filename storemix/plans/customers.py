@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storemix.config import CUSTOMER_SUMMARY_PERIOD, marts_v1
-from storemix.operators import appointments, cohorts, customer_counts, next_purchases
+from storemix.operators import appointments, cohorts, customer_counts, next_purchases, order_status
 from storemix.operators.tickets import eligible_lines, identify_tickets
 from storemix.plans.baskets import items
 from storemix.session import run_date
@@ -37,3 +37,8 @@ def customers_of_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_type_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product type, the ten types that most of its buyers buy within 180 days."""
     return next_purchases.next_type_purchases(staged(items(spark, data_dir), "basket-items"))
+
+
+def customer_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer order with its paid lines, revenue at the till and status."""
+    return order_status.customer_order_status(read_table(spark, data_dir, "order_lines"), read_table(spark, data_dir, "ticket_lines"))

@@ -8,7 +8,7 @@ from collections import defaultdict
 from decimal import Decimal as M
 from statistics import median
 
-from storemix.operators import appointments, cohorts, customer_counts, next_purchases
+from storemix.operators import appointments, cohorts, customer_counts, next_purchases, order_status
 from tests.test_rules import ITEMS, KEYED, item, keyed_row
 
 D = dt.date
@@ -115,3 +115,19 @@ def test_next_purchases_equal_a_search_of_all_days(spark):
         want += [(1, 10, a, 1, 10, b, buyers, -n, -n / buyers, gap, rn) for rn, (n, b, gap) in enumerate(sorted(pairs)[:3], 1)]
     got = next_purchases.next_type_purchases(spark.createDataFrame(rows, ITEMS), k=3)
     assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
+def test_order_status_follows_payments_and_refunds(spark):
+    """Order 1 is paid in part and has a repeated line, 2 was refunded, 3 is paid, 4 has no customer."""
+    day = D(2024, 3, 1)
+    orders = [(1, 0, 5, 7, 45, day, None), (1, 0, 5, 7, 45, day, None), (1, 1, 6, 7, 45, D(2024, 2, 9), D(2024, 3, 8)),
+              (2, 0, 5, 7, 45, day, day), (3, 0, 5, 8, 45, day, day), (4, 0, 5, None, 45, day, day)]
+    till = [(45, 1, 5, 1, 7, M(10), D(2024, 3, 4)), (45, 1, 5, 1, 7, M(10), D(2024, 3, 5)), (50, 1, 6, 2, 7, M(9), day),
+            (45, 2, 5, 1, 7, M(10), day), (45, 2, 5, 1, 7, M(-10), D(2024, 3, 9)), (45, 3, 5, 1, 8, M(3), day), (45, 3, 5, 1, 8, None, day),
+            (45, 4, 5, 1, None, M(3), day)]
+    got = order_status.customer_order_status(
+        spark.createDataFrame(orders, "num_trn long, num_ligtrn long, num_art long, num_rgrpcli long, num_ett_tic long, dat_trn date, dat_rtr date"),
+        spark.createDataFrame(till, TILL + ", dat_vte date"))
+    assert sorted(map(tuple, got.collect())) == [
+        (1, 7, D(2024, 2, 9), D(2024, 3, 8), 2, 1, M(20), D(2024, 3, 4), "partielle"),
+        (2, 7, day, day, 1, 0, M(0), day, "ouverte"), (3, 8, day, day, 1, 1, M(3), day, "payée")]
