@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,18 +48,35 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         # A control character between new words marks where each one's ids end.
         [self.mark_id] = self.tokenizer.encode(MARK, add_special_tokens=False).ids
 
+    def token_ids(self, text: str) -> np.ndarray:
+        """Ids of a text, without the places of its tokens, which take a third of the time to find."""
+        [encoded] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, self.kind)
+
     def learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``, none of which holds the mark or a special token."""
-        ids = np.array(self.tokenizer.encode(f" {MARK} ".join(words), add_special_tokens=False).ids, self.kind)
-        self.update(zip(words, (part.tobytes() for part in _split(ids, self.mark_id)), strict=True))
+        """Remember the ids of ``words``, none of which holds the mark or a special token.
+
+        The tokenizer's rules for signs, digits and accents leave words of plain
+        letters alone, so those go to its vocabulary at once.
+        """
+        rest = []
+        for word in words:
+            if word.isascii() and word.isalpha():
+                self[word] = array(self.kind.char, [token.id for token in self.model.tokenize(word)]).tobytes()
+            else:
+                rest.append(word)
+        if rest:
+            ids = self.token_ids(f" {MARK} ".join(rest))
+            self.update(zip(rest, (part.tobytes() for part in _split(ids, self.mark_id)), strict=True))
 
     def encode(self, text: str) -> np.ndarray:
         if "<|" in text or MARK in text:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+            return self.token_ids(text)
         # The tokenizer lower-cases anyway; doing so first halves the distinct words.  Not with a
         # sigma, whose lower case depends on its neighbours here but not there.
         lower = text if "Σ" in text else text.lower()
