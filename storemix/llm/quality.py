@@ -4,12 +4,18 @@ Each document gets a few counts (word lengths, symbols, repeated lines and
 passages).  Quantile sketches of the derived rates are built per language and
 source and merged into one sketch per language.  A document fails when one of
 its rates lies beyond its own group's upper threshold, so no cut-off is fixed
-for all languages.  All steps are DataFrame functions.
+for all languages.
+
+A sketch counts the values in buckets that each span 1 % of their size.  Counts
+merge exactly in any order, so verdicts do not depend on how rows are dealt to
+tasks.  All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storemix.llm.staging import read_table, staged, text_or_empty
@@ -21,8 +27,10 @@ RATES = ("symbol_rate", "dup_line_rate", "repeat_rate", "word_length")
 #: A rate fails above  q + SPREAD * (q - median)  of its group, q being this quantile.
 QUANTILE = 0.95
 SPREAD = 1.0
-#: Groups with fewer documents take their language's thresholds.
-MIN_GROUP = 200
+#: Documents that a language's thresholds weigh against those of a source's own documents.
+PRIOR = 200
+#: Ratio between the ends of a bucket of the quantile sketches.
+BUCKET = 1.01
 
 
 def words_of(text: Column) -> Column:
@@ -90,28 +98,55 @@ def with_rates(measures: DataFrame) -> DataFrame:
         ((words < 10) | (100 * F.col("n_repeat_words") > 20 * words)).alias("base_failed"))
 
 
-def adaptive_thresholds(measured: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
-    """Upper threshold of every rate per (lang, source), from mergeable quantile sketches.
+def rate_sketches(measured: DataFrame) -> DataFrame:
+    """Rows (lang, source, rate, bucket, n, top): documents per bucket of each rate, and their largest value."""
+    rates = F.posexplode(F.array(*map(F.col, RATES))).alias("rate", "value")
+    bucket = F.when(F.col("value") > 0, F.floor(F.log("value") / math.log(BUCKET)))
+    return (measured.select("lang", "source", rates)
+            .groupBy("lang", "source", "rate", bucket.alias("bucket"))
+            .agg(F.count("*").alias("n"), F.max("value").alias("top")))
 
-    Only documents that pass the base rules shape the sketches.  The sketches
-    of a language's sources are merged into the language's own, which serves
-    the sources with fewer than ``min_group`` documents.
-    """
-    clean = measured.where(~F.col("base_failed"))
-    sketches = clean.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in RATES])
-    merged = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(r).alias(f"lang_{r}") for r in RATES])
-    both = sketches.join(merged.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
 
-    def limit(rate: str) -> Column:
-        sketch = F.when(F.col("n") >= min_group, F.col(rate)).otherwise(F.col(f"lang_{rate}"))
-        high, middle = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (QUANTILE, 0.5))
-        return (high + SPREAD * (high - middle)).alias(f"max_{rate}")
+def merge_sketches(sketches: DataFrame, *groups: str) -> DataFrame:
+    """The sketches of all rows that agree in ``groups`` as one."""
+    return sketches.groupBy(*groups, "rate", "bucket").agg(F.sum("n").alias("n"), F.max("top").alias("top"))
 
-    return both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *[limit(r) for r in RATES])
 
+def sketch_limits(sketches: DataFrame, *groups: str) -> DataFrame:
+    """Rows (groups, n, limits): documents per group and the upper threshold of each rate.
 
-def judge_quality(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+    A quantile is read as the largest value in its bucket, so it exceeds the
+    exact one by 1 % at most.
+    """
+    whole = Window.partitionBy(*groups, "rate")
+    below = whole.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)  # nulls, the zeros, come first
+    ranked = sketches.select("*", F.sum("n").over(below).alias("_below"), F.sum("n").over(whole).alias("_all"))
+    quantile = lambda q: F.min(F.when(F.col("_below") >= q * F.col("_all"), F.col("top")))
+    high, middle = quantile(QUANTILE), quantile(0.5)
+    limits = ranked.groupBy(*groups, "rate").agg(F.max("_all").alias("n"), (high + SPREAD * (high - middle)).alias("limit"))
+    return limits.groupBy(*groups).agg(
+        F.max("n").alias("n"), F.array(*[F.max(F.when(F.col("rate") == k, F.col("limit"))) for k in range(len(RATES))]).alias("limits"))
+
+
+def adaptive_thresholds(measured: DataFrame, prior: int = PRIOR) -> DataFrame:
+    """Upper threshold of every rate per (lang, source), as columns ``max_<rate>``.
+
+    Only documents that pass the base rules shape the sketches.  A source's
+    threshold is the mean of its own, weighted by its documents, and its
+    language's, weighted by ``prior``: the fewer documents, the less they decide.
+    """
+    sketches = staged(rate_sketches(measured.where(~F.col("base_failed"))), "sketches")
+    own = sketch_limits(sketches, "lang", "source")
+    shared = sketch_limits(merge_sketches(sketches, "lang"), "lang").select(
+        F.col("lang").alias("_lang"), F.col("limits").alias("_limits"))
+    both = own.join(shared, F.col("lang").eqNullSafe(F.col("_lang")))
+    blend = lambda k: (F.col("n") * F.col("limits")[k] + prior * F.col("_limits")[k]) / (F.col("n") + prior)
+    # Equal thresholds must not fall below themselves by rounding.
+    limit = lambda k: F.when(F.col("limits")[k] == F.col("_limits")[k], F.col("limits")[k]).otherwise(blend(k))
+    return both.select("_lang", F.col("source").alias("_source"), *[limit(k).alias(f"max_{r}") for k, r in enumerate(RATES)])
+
+
+def judge_quality(docs: DataFrame, prior: int = PRIOR) -> DataFrame:
     """One row per document: its counts, ``base_failed`` and ``kept``.
 
     Null languages and sources form groups of their own.  A group without a
@@ -119,7 +154,7 @@ def judge_quality(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     documents all fail by the base rules.  An empty table gives no rows.
     """
     measured = staged(with_rates(text_measures(docs)), "quality")
-    limits = adaptive_thresholds(measured, min_group)
+    limits = adaptive_thresholds(measured, prior)
     joined = measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang"))
                            & F.col("source").eqNullSafe(F.col("_source")), "left")
     within = F.lit(True)

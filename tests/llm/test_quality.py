@@ -1,5 +1,7 @@
 """Text measures against a plain count, and thresholds that follow their group."""
 
+import math
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -40,6 +42,29 @@ def test_thresholds_follow_their_group(spark):
     assert not kept[300] and all(kept[i] for i in range(1000, 1300)) and all(kept[i] for i in range(300))
 
 
+def test_thresholds_are_near_exact_quantiles_and_equal_for_any_partitioning(spark):
+    rng = random.Random(4)
+    rows = [(rng.choice(["a", "b", None]), rng.choice(["x", "x", "x", "y"]), False,
+             *[rng.choice([0.0, rng.lognormvariate(0, 1)]) for _ in quality.RATES]) for _ in range(3000)]
+    table = spark.createDataFrame(rows, "lang string, source string, base_failed boolean, "
+                                  + ", ".join(f"{r} double" for r in quality.RATES))
+    got, again = ({(r["_lang"], r["_source"]): r for r in quality.adaptive_thresholds(t).collect()}
+                  for t in (table.repartition(1), table.repartition(7)))
+    assert got == again and len(got) == 6
+
+    def limit(values):
+        values = sorted(values)
+        high, middle = (values[math.ceil(q * len(values)) - 1] for q in (quality.QUANTILE, 0.5))
+        return high + quality.SPREAD * (high - middle)
+
+    for (lang, source), r in got.items():
+        for k, rate in enumerate(quality.RATES, 3):
+            of_lang = [x[k] for x in rows if x[0] == lang]
+            own = [x[k] for x in rows if x[:2] == (lang, source)]
+            blend = (len(own) * limit(own) + quality.PRIOR * limit(of_lang)) / (len(own) + quality.PRIOR)
+            assert math.isclose(r[f"max_{rate}"], blend, rel_tol=0.02)
+
+
 def test_null_groups_empty_table_and_extra_columns(spark):
     text = " ".join(f"w{k}" for k in range(20))
     docs = documents(spark, [text, text], ids=[1, None], lang=None, source=None).withColumn("n_words", F.lit("x"))
