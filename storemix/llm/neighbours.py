@@ -29,10 +29,10 @@ SHARD_VECTORS, MAX_CELLS = 32_768, 1024
 #: Vectors on which the centroids are fitted, at most.  All vectors are indexed.
 CENTROID_SAMPLE = 20_000
 #: Neighbours per node, breadth of the search, and share of nodes in the next layer.
-LINKS, BREADTH, LAYER_SHARE = 16, 96, 16
+LINKS, BREADTH, LAYER_SHARE = 16, 160, 16
 QUERY_BLOCK = 1000
 #: Nodes that are compared with each other when links are chosen, about, and groups that a node belongs to.
-GROUP_NODES, OVERLAP = 1500, 3
+GROUP_NODES, OVERLAP = 2000, 8
 
 
 def near_nodes(points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -27,6 +27,16 @@ def test_recall_and_scores(spark, monkeypatch, split):
     assert hits >= 0.9 * 20 * 60
 
 
+def test_recall_of_a_graph_built_in_groups():
+    """One shard far larger than the groups in which links are chosen."""
+    rng = np.random.default_rng(6)
+    points = rng.normal(size=(50, 32))[rng.integers(0, 50, 12_000)] + rng.normal(size=(12_000, 32))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    found, _ = neighbours.SmallWorld.build(points).search(points[::60], neighbours.BREADTH)
+    best = np.argsort(-(points[::60] @ points.T), axis=1)[:, :20]
+    assert np.mean([np.isin(b, f).mean() for b, f in zip(best, found)]) >= 0.9
+
+
 def test_recall_with_many_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_VECTORS", 50)
     rng = np.random.default_rng(5)
