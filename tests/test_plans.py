@@ -9,6 +9,7 @@ from storemix.plans import baskets, conversion, intraday, sale_types
 from storemix.plans.sale_types import build_staging, department_mart, store_mart, subdepartment_mart
 from storemix.config import marts_v1
 from storemix.session import run_date
+from storemix.sources.tables import read_table
 from tests.conftest import data_dir, normalise
 
 PLANNED = {
@@ -69,6 +70,31 @@ def test_regrouping_keeps_rows_and_sums(spark):
     assert tuple(a) == tuple(b)
 
 
+def test_regrouping_finds_loose_lines_partitioned_by_customer_and_day(spark, capsys):
+    text = plan_text(sale_types.regrouped_staging(spark, data_dir("sf0.001"), marts_v1(run_date(spark))), capsys)
+    moves = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    # Lines with a slip number and those without one, each read and moved for itself.
+    assert sum("hashpartitioning(num_rgrpcli" in line and "dat_vte" in line for line in moves) == 2
+    assert not any("hashpartitioning(customer_sale_id" in line for line in moves)
+
+
+def test_slips_numbered_zero_match_lines_of_that_number(spark, tmp_path):
+    """A slip number of 0 mostly means none, but a slip may have it."""
+    import os
+
+    source, folder = data_dir("sf0.001"), str(tmp_path)
+    for name in os.listdir(source):
+        if name.endswith(".parquet") and name not in ("ticket_lines.parquet", "sales_slips.parquet"):
+            os.symlink(f"{source}/{name}", f"{folder}/{name}")
+    lines = read_table(spark, source, "ticket_lines")
+    slips = read_table(spark, source, "sales_slips")
+    lines.withColumn("num_bulvte", F.lit(0).cast("bigint")).write.parquet(f"{folder}/ticket_lines.parquet")
+    slips.withColumn("num_trn", F.lit(0).cast("bigint")).write.parquet(f"{folder}/sales_slips.parquet")
+    linked = sale_types.link_sales_documents(spark, folder)
+    assert linked.where("num_bve = 0").count() > 0
+    assert linked.where("num_bve is null").count() > 0
+
+
 def test_pair_counts_are_symmetric_and_rates_are_fractions(spark):
     pairs = baskets.item_pairs(spark, data_dir("sf0.01"))
     forward = pairs.select(F.col("type_principal").alias("a"), F.col("type_associe").alias("b"),
