@@ -28,6 +28,8 @@ END_ID = 2
 QUADRATIC = 1 / 1024
 #: Characters of text per packing group; a group is packed in one task.
 GROUP_CHARS = 4_000_000
+#: Documents whose ids a worker holds at a time.
+DOCUMENTS_AT_ONCE = 500
 #: Words whose ids a worker remembers; it starts afresh beyond that.
 CACHED_WORDS = 1_000_000
 
@@ -116,7 +118,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, length: int, end_id:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = encoder(tokenizer_file)
         end = np.array([end_id], code.kind)
-        for batch in batches:
+        parts = (batch.slice(at, DOCUMENTS_AT_ONCE) for batch in batches for at in range(0, len(batch), DOCUMENTS_AT_ONCE))
+        for batch in parts:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = np.concatenate([code.encode(text), end]) if text else end

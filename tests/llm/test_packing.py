@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from storemix.llm import packing
@@ -45,3 +46,17 @@ def test_repeated_ids_and_empty_table(spark):
     rows = packing.pack_documents(docs, FILE).collect()
     assert sorted(((r.doc_id or 0), r.length) for r in rows) == [(0, 1), (1, 3), (1, 3)]
     assert packing.pack_documents(docs.limit(0), FILE).count() == 0
+
+
+def test_a_worker_holds_the_ids_of_few_documents_at_a_time(spark):
+    class Documents:
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, make, columns):
+            return make
+
+    make = packing.tokenised_pieces(Documents(), FILE, 8, 2)
+    parts = list(make([pa.record_batch({"doc_id": list(range(1200)), "text": ["some words"] * 1199 + [None]})]))
+    assert len(parts) > 1 and max(map(len, parts)) <= 600
+    assert [i for part in parts for i in part["doc_id"].to_pylist()] == list(range(1200))
