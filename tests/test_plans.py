@@ -129,6 +129,13 @@ def test_mart_groups_tickets_only_after_summing_lines_per_article(spark, capsys)
     assert "partial_" in below[2]
 
 
+def test_department_marts_move_one_sum_per_measure_and_sale_type(spark, capsys):
+    text = plan_text(sale_types.department_sale_type_mart(spark, data_dir("sf0.001")), capsys)
+    assert "hashpartitioning(mois" in text
+    monthly = [line for line in text.splitlines() if "hashpartitioning(mois" in line]
+    assert any("type_vente" in line for line in monthly)
+
+
 @pytest.mark.parametrize("name", ["top_type_associations", "monthly_type_associations",
                                   "type_association_spread"])
 def test_reports_read_the_till_lines_once(spark, capsys, name):

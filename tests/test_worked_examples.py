@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as M
 
+from pyspark.sql import functions as F
+
 from storemix.config import LineScope, association_scope, intraday_scope, marts_v1, marts_v2
 from storemix.operators import baskets, conversion, customers, documents, sale_types, tickets
+from tests.conftest import normalise
 from tests.test_rules import ITEMS, KEYED, item, keyed_row
 
 D = dt.date
@@ -85,6 +88,17 @@ def test_service_penetration(spark):
     assert [g[:4] for g in got] == [(D(2024, 1, 1), 45, 2, 1), (D(2024, 1, 1), 45, 4, 0)] and got[0][4] == M(5)
 
 
+def test_marts_add_up_document_lines_of_one_article(spark):
+    rows = staged_rows(spark)
+    rows = rows.union(rows.where("customer_sale_id = 'B'").withColumn("num_bulvte", F.lit(5).cast("bigint")).select(*rows.columns))
+    marked = sale_types.partition_by_ticket(sale_types.marked_rows(rows))
+    for levels in ([], ["num_ray"], ["num_ray", "num_sray"]):
+        summed, whole = (sale_types.sale_type_mart(r, levels=levels, with_service=bool(levels), prepared=r is marked)
+                         for r in (rows, marked))
+        assert normalise(whole.collect()) == normalise(summed.collect())
+        assert summed.schema == whole.schema
+
+
 def test_sale_type_marts(spark):
     """B is a project sale as a whole; decided by department, its paint is self-service."""
     suffix = {name: end for name, end in sale_types.SALE_TYPE_SUFFIXES}
