@@ -129,6 +129,13 @@ def test_mart_groups_tickets_only_after_summing_lines_per_article(spark, capsys)
     assert "partial_" in below[2]
 
 
+@pytest.mark.parametrize("name", ["store_sale_type_mart", "service_penetration"])
+def test_marts_move_regrouped_rows_by_ticket_once(spark, capsys, name):
+    text = plan_text(getattr(sale_types, name)(spark, data_dir("sf0.001")), capsys)
+    moves = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    assert sum("hashpartitioning(customer_sale_id" in line for line in moves) == 1
+
+
 def test_department_marts_move_one_sum_per_measure_and_sale_type(spark, capsys):
     text = plan_text(sale_types.department_sale_type_mart(spark, data_dir("sf0.001")), capsys)
     assert "hashpartitioning(mois" in text
