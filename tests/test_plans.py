@@ -129,7 +129,7 @@ def test_mart_groups_tickets_only_after_summing_lines_per_article(spark, capsys)
     assert "partial_" in below[2]
 
 
-@pytest.mark.parametrize("name", ["store_sale_type_mart", "service_penetration", "department_sale_type_mart", "subdepartment_sale_type_mart"])
+@pytest.mark.parametrize("name", ["store_sale_type_mart", "service_penetration", "department_sale_type_mart", "subdepartment_sale_type_mart", "department_local_sale_type_mart"])
 def test_marts_move_regrouped_rows_by_ticket_once(spark, capsys, name):
     text = plan_text(getattr(sale_types, name)(spark, data_dir("sf0.001")), capsys)
     moves = [line for line in text.splitlines() if "hashpartitioning(" in line]
