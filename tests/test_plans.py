@@ -78,6 +78,17 @@ def test_regrouping_finds_loose_lines_partitioned_by_customer_and_day(spark, cap
     assert not any("hashpartitioning(customer_sale_id" in line for line in moves)
 
 
+def test_lines_with_an_order_move_before_they_get_their_ticket_id(spark, capsys):
+    old = _with_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    try:
+        ordered, _ = sale_types._lines_by_order(spark, data_dir("sf0.001"), marts_v1(run_date(spark)), partitioned=True)
+        moves = [line for line in plan_text(ordered, capsys).splitlines() if "hashpartitioning(" in line]
+    finally:
+        _restore(spark, old)
+    assert sum("hashpartitioning(num_ett" in line for line in moves) == 1
+    assert not any("hashpartitioning(entity_number" in line for line in moves)
+
+
 def test_slips_numbered_zero_match_lines_of_that_number(spark, tmp_path):
     """A slip number of 0 mostly means none, but a slip may have it."""
     import os
