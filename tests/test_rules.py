@@ -418,3 +418,11 @@ def test_approximate_customers_within_five_percent(spark, n):
                            "ca_ttc decimal(28,2), cpt_tic int, nb_rayons bigint", rows)
     got = customers.store_month_customers_approx(tickets_df).collect()[0].nb_clients_approx
     assert abs(got - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("deal", [documents.partition_by_customer_day, documents.partition_by_order_line,
+                                  sale_types.partition_by_ticket])
+def test_small_partitions_are_not_merged_before_rows_are_summed_and_joined(spark, deal):
+    columns = ["num_rgrpcli", "num_ett", "dat_vte", "num_cde", "num_art", "num_ligcde", *sale_types.TICKET_KEYS]
+    rows = spark.range(100).select(*[F.col("id").alias(c) for c in columns])
+    assert deal(rows).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
