@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from storemix.llm.staging import staged
 
 
+def dealt(df: DataFrame) -> DataFrame:
+    """``df``, which a join then deals over the tasks instead of copying it whole to each.
+
+    Spark copies tables that look small, and every copy passes through the
+    driver.  A search for components makes dozens of such tables.
+    """
+    return df.hint("merge")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Rows (node, component) of every linked node; the component is its smallest node.
 
@@ -20,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = pairs.union(pairs.select("b", "a")) if larger else pairs
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         near = both.where("b > a") if larger else both.union(both.select("a", "a"))
-        return near.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
+        return near.join(dealt(least), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
 
     pairs = staged(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")

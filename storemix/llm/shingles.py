@@ -29,8 +29,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storemix.llm.graphs import connected_components
+from storemix.llm.graphs import connected_components, dealt
 from storemix.llm.staging import read_table, staged
+from storemix.sources.sinks import publish_bucketed
 
 WORDS = 5
 #: Similarity threshold 4/5, kept as whole numbers so that no rounding decides a link.
@@ -133,7 +134,7 @@ def rare_pairs(postings: DataFrame) -> DataFrame:
 
 def with_frequency(tokens: DataFrame) -> DataFrame:
     """``tokens`` (token, ...) with ``df``, the rows of that token, where it has two or more."""
-    return tokens.join(tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1"), "token")
+    return tokens.join(dealt(tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")), "token")
 
 
 def _band(size: int) -> int:
@@ -171,16 +172,28 @@ def frequent_buckets(sets: DataFrame) -> DataFrame:
     """
     tokens = sets.select("doc", "n", F.xxhash64("tokens").alias("set"), F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("df"))
-    ordered = (tokens.join(counts, "token").groupBy("doc", "n", "set")
+    ordered = (tokens.join(dealt(counts), "token").groupBy("doc", "n", "set")
                .agg(F.sort_array(F.collect_set(F.struct("df", "token"))).alias("tokens")).drop("set"))
     schema = pa.schema([("bucket", pa.int64()), ("doc", pa.int64()), ("n", pa.int64())])
     return _map_rows(ordered, _signatures, "bucket long, doc long, n long", schema).distinct()
 
 
+def stored_sets(docs: DataFrame) -> DataFrame:
+    """Rows (doc, n, tokens) with the whole shingle set of every text, stored in buckets by document.
+
+    The sets are by far the widest rows and are looked up again in every round.
+    In buckets they stay where they are, and only ids move to them.
+    """
+    schema = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("tokens", pa.list_(pa.int64()))])
+    sets = _map_rows(docs.select(F.col("doc_id").cast("long"), "text"),
+                     lambda doc, text: [(doc, len(s := shingle_set(text)), s)], "doc long, n long, tokens array<long>", schema)
+    return publish_bucketed(sets, "shingle_sets", ["doc"])
+
+
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The rows (a, b) of ``pairs`` whose whole sets are similar."""
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("doc").alias(name), F.col("tokens").alias(f"{name}_tokens"))
+        return dealt(sets.select(F.col("doc").alias(name), F.col("tokens").alias(f"{name}_tokens")))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,7 +218,7 @@ def sparse_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     rest = pairs
     for side in ("a", "b"):
         place = known.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
-        rest = rest.join(place, side, "left").withColumn(f"in_{side}", F.coalesce(f"in_{side}", side))
+        rest = rest.join(dealt(place), side, "left").withColumn(f"in_{side}", F.coalesce(f"in_{side}", side))
     return staged(links.union(verified(rest.where("in_a != in_b"), sets)), "links")
 
 
@@ -235,14 +248,14 @@ def remaining_links(placed: DataFrame, sets: DataFrame) -> DataFrame:
     travel once per block instead of once per pair.
     """
     least = placed.groupBy("bucket").agg(F.min("component").alias("b"))
-    met = placed.join(least, "bucket").select(F.col("component").alias("a"), "b")
+    met = placed.join(dealt(least), "bucket").select(F.col("component").alias("a"), "b")
     groups = connected_components(met).select(F.col("node").alias("component"), F.col("component").alias("group"))
-    members = staged(placed.select("doc", "component").distinct().join(groups, "component"), "members")
+    members = staged(placed.select("doc", "component").distinct().join(dealt(groups), "component"), "members")
     blocks = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
-    dealt = (members.join(blocks, "group").withColumn("own", F.pmod(F.xxhash64("doc"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
-    return (dealt.join(sets.select("doc", "tokens"), "doc").select("group", "low", "high", "own", "doc", "component", "tokens")
+    blocked = (members.join(dealt(blocks), "group").withColumn("own", F.pmod(F.xxhash64("doc"), F.col("blocks")))
+               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+               .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+    return (blocked.join(dealt(sets.select("doc", "tokens")), "doc").select("group", "low", "high", "own", "doc", "component", "tokens")
             .groupBy("group", "low", "high").applyInArrow(_block_links, "a long, b long"))
 
 
@@ -256,11 +269,11 @@ def bucket_links(buckets: DataFrame, sets: DataFrame, links: DataFrame) -> DataF
     buckets = staged(buckets, "buckets")
     for turn in count():
         known = connected_components(links)
-        placed = buckets.join(known, F.col("doc") == F.col("node"), "left").select(
+        placed = buckets.join(dealt(known), F.col("doc") == F.col("node"), "left").select(
             "bucket", "doc", "n", F.coalesce("component", "doc").alias("component"))
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")
                                              ).where("low < high").select("bucket")
-        current = staged(placed.join(split, "bucket"), "buckets")
+        current = staged(placed.join(dealt(split), "bucket"), "buckets")
         if current.isEmpty():
             return links
         buckets = current.drop("component")
@@ -270,10 +283,10 @@ def bucket_links(buckets: DataFrame, sets: DataFrame, links: DataFrame) -> DataF
         mask = F.xxhash64("bucket", F.lit(turn)) if turn else F.lit(0).cast("long")
         pivots = current.groupBy("bucket").agg(F.min(F.col("doc").bitwiseXOR(mask)).alias("least")).select(
             "bucket", F.col("least").bitwiseXOR(mask).alias("doc"))
-        others = pivots.join(current, ["bucket", "doc"])
+        others = pivots.join(dealt(current), ["bucket", "doc"])
         others = others.select("bucket", F.col("doc").alias("other"), F.col("n").alias("m"),
                                F.col("component").alias("apart"))
-        pairs = (current.join(others, "bucket").where("component != apart").where(_similar_sizes("n", "m"))
+        pairs = (current.join(dealt(others), "bucket").where("component != apart").where(_similar_sizes("n", "m"))
                  .select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct())
         links = staged(links.union(sparse_links(pairs, sets)), "links")
 
@@ -292,16 +305,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
     classes = staged(classes, "classes")
 
     # Few documents are copies; with their number known, Spark can leave them out without moving the rest.
-    copies = staged(profiles.select("d1", "d2", "doc_id").join(classes, ["d1", "d2"]).where("doc_id != doc")
+    copies = staged(profiles.select("d1", "d2", "doc_id").join(dealt(classes), ["d1", "d2"]).where("doc_id != doc")
                     .select("d1", "d2", "doc_id").distinct(), "copies")
     single = profiles.where("n > 1 and doc_id is not null").join(
         copies, ["d1", "d2", "doc_id"], "left_anti")
     tokens = single.select(F.col("doc_id").alias("doc"), F.explode("prefix").alias("token"))
     sizes = single.select(F.col("doc_id").alias("doc"), "n")
-    shared = staged(with_frequency(tokens).join(sizes, "doc"), "shared")
+    shared = staged(with_frequency(tokens).join(dealt(sizes), "doc"), "shared")
     frequent = shared.where(F.col("df") >= FREQUENT).groupBy("doc", "n").agg(F.count("*").alias("f"))
     frequent = staged(frequent, "frequent")
-    rare = (shared.where(F.col("df") < FREQUENT).join(frequent.drop("n"), "doc", "left")
+    rare = (shared.where(F.col("df") < FREQUENT).join(dealt(frequent.drop("n")), "doc", "left")
             .select("token", "doc", "n", F.coalesce("f", F.lit(0)).alias("f")))
     # Similar documents share so many prefix tokens, rare and frequent ones together.
     pairs = staged(rare_pairs(rare).where(F.col("shared") + F.least("fa", "fb") >= _least_shared("na", "nb"))
@@ -310,17 +323,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
     # Documents that could reach that number with frequent tokens alone.
     full = frequent.where(F.expr(f"f >= greatest(1, (({SHARE} * n + {WHOLE - 1}) div {WHOLE} + 19) div 20)"))
     wanted = staged(pairs.select("a").union(pairs.select("b")).union(full.select("doc")).distinct(), "wanted")
-    schema = pa.schema([("doc", pa.int64()), ("n", pa.int64()), ("tokens", pa.list_(pa.int64()))])
-    texts = docs.join(wanted, F.col("doc_id") == F.col("a")).select(F.col("doc_id").cast("long"), "text")
-    sets = staged(_map_rows(texts, lambda doc, text: [(doc, len(s := shingle_set(text)), s)],
-                            "doc long, n long, tokens array<long>", schema), "sets")
+    sets = stored_sets(docs.join(wanted, F.col("doc_id") == F.col("a")))
 
     links = sparse_links(pairs, sets)
-    buckets = frequent_buckets(sets.join(full.select("doc"), "doc", "left_semi"))
+    buckets = frequent_buckets(sets.join(dealt(full.select("doc")), "doc", "left_semi"))
     components = connected_components(bucket_links(buckets, sets, links))
-    placed = classes.join(components, F.col("doc") == F.col("node"), "left").select(
+    placed = classes.join(dealt(components), F.col("doc") == F.col("node"), "left").select(
         "d1", "d2", F.coalesce("component", "doc").alias("component"))
-    return (profiles.drop("prefix").join(placed, ["d1", "d2"], "left")
+    return (profiles.drop("prefix").join(dealt(placed), ["d1", "d2"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 
 

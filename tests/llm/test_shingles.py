@@ -77,3 +77,11 @@ def test_repeated_sets_keep_their_buckets(spark):
     sets = spark.createDataFrame([(doc, 40, list(range(40))) for doc in range(20)], "doc long, n long, tokens array<long>")
     once, twice = (set(map(tuple, shingles.frequent_buckets(s).collect())) for s in (sets, sets.union(sets)))
     assert once and once == twice
+
+
+def test_sets_stay_in_place_when_pairs_are_verified(spark):
+    sets = shingles.stored_sets(documents(spark, near_copies(6, 3, 2, 30, 1)))
+    pairs = spark.createDataFrame([(0, 1), (2, 5)], "a long, b long")
+    plan = shingles.verified(pairs, sets)._jdf.queryExecution().executedPlan().toString()
+    # The pairs move to the sets of their first documents, then on to those of the second.
+    assert plan.count("Exchange hashpartitioning") == 2 and "BroadcastExchange" not in plan
