@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storemix.functions import month_start, ticket_id
+from storemix.sources.sinks import staged
 
 CUSTOMER = ["num_ett", "num_rgrpcli"]
 GRAIN = ["mois", "num_mag", "type_vente"]
@@ -26,15 +27,16 @@ def touched_lines(lines: DataFrame, late: DataFrame) -> DataFrame:
 
     These are all lines of every customer (in one store) who has a line in a
     ticket of a customer with late lines, and the anonymous lines of these
-    tickets.  Keys are joined, so their number is not limited by memory.
+    tickets.  Keys are joined, so their number is not limited by memory.  They are
+    written first, so Spark knows their number: while it is small, no till line moves.
     """
     ticket = ticket_id("dat_vte", "num_tic", "heu_tic", "num_cai", "num_ett", "num_typett", "num_bu").alias("_ticket")
     keyed = lines.select("*", ticket)
-    customers = late.select(*CUSTOMER).dropna().distinct()
-    tickets = (keyed.join(customers, CUSTOMER, "left_semi").select("_ticket").union(late.select(ticket))
-               .dropna().distinct())
+    customers = staged(late.select(*CUSTOMER).dropna().distinct(), "late-customers")
+    tickets = staged(keyed.join(customers, CUSTOMER, "left_semi").select("_ticket").union(late.select(ticket))
+                     .dropna().distinct(), "touched-tickets")
     in_tickets = keyed.join(tickets, "_ticket", "left_semi")
-    known = keyed.join(in_tickets.select(*CUSTOMER).dropna().distinct(), CUSTOMER, "left_semi")
+    known = keyed.join(staged(in_tickets.select(*CUSTOMER).dropna().distinct(), "touched-customers"), CUSTOMER, "left_semi")
     return known.unionByName(in_tickets.where("num_rgrpcli is null")).select(*lines.columns)
 
 
