@@ -426,3 +426,17 @@ def test_small_partitions_are_not_merged_before_rows_are_summed_and_joined(spark
     columns = ["num_rgrpcli", "num_ett", "dat_vte", "num_cde", "num_art", "num_ligcde", *sale_types.TICKET_KEYS]
     rows = spark.range(100).select(*[F.col("id").alias(c) for c in columns])
     assert deal(rows).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_months_of_a_mart_lie_in_few_partitions(spark):
+    rows = spark.range(20_000).selectExpr("date_add(date'2023-01-01', cast(id % 700 as int)) as customer_sale_date",
+                                          "cast(id % 5000 as string) as customer_sale_id")
+    dealt = sale_types.partition_by_day(rows)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert dealt.rdd.getNumPartitions() == parts
+    placed = dealt.withColumn("part", F.spark_partition_id())
+    months = placed.select(F.trunc("customer_sale_date", "month"), "part").distinct().count()
+    assert months <= 23 + parts  # dealt by hash, every partition holds all 23 months
+    assert placed.distinct().count() == rows.distinct().count()  # whole tickets
+    per_ticket = dealt.groupBy(*sale_types.TICKET_KEYS).count()
+    assert "hashpartitioning" not in per_ticket._jdf.queryExecution().executedPlan().toString()
