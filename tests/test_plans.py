@@ -133,7 +133,7 @@ def test_mart_groups_tickets_only_after_summing_lines_per_article(spark, capsys)
     # Monthly aggregate, ticket partitioning, ticket-article partial aggregate.
     assert len(exchanges) == 3
     assert not any("Join" in line for line in lines)
-    by_ticket = [i for i in exchanges if "REPARTITION_BY_COL" in lines[i]]
+    by_ticket = [i for i in exchanges if "REPARTITION_BY_NUM" in lines[i]]
     assert len(by_ticket) == 1
     below = lines[by_ticket[0] + 1:]
     assert below[0].startswith("+- HashAggregate") and "Exchange" in below[1]
